@@ -135,3 +135,207 @@ def feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every case report with its five climate features (NULL keys match NULL keys)."""
     return features.enrich_cases(load_cases(spark, tables_dir), climate_feature_table(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over tables registered under their names.
+# Tests run these next to the Spark jobs and compare the rows.
+# ---------------------------------------------------------------------------
+
+# Best delivery per cell: final version first, then latest arrival; NaN as NULL.
+MERGED_GRID_SQL = """
+SELECT domain, valid_time, latitude, longitude,
+       CASE WHEN isnan(t2m) THEN NULL ELSE t2m END AS t2m, expver, received_at
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY domain, valid_time, latitude, longitude
+           ORDER BY (expver = '0001') DESC, received_at DESC) AS rn
+  FROM t2m_cells)
+WHERE rn = 1
+"""
+
+MONTHLY_DOMAIN_MEANS_SQL = f"""
+WITH merged AS ({MERGED_GRID_SQL})
+SELECT domain, valid_time, avg(t2m::DOUBLE) AS t2m_k, avg(t2m::DOUBLE) - 273.15 AS t2m_c
+FROM merged GROUP BY domain, valid_time
+"""
+
+YEARLY_DOMAIN_FEATURES_SQL = f"""
+WITH monthly AS ({MONTHLY_DOMAIN_MEANS_SQL})
+SELECT domain, year(valid_time)::INT AS year,
+       avg(t2m_c) AS climate_t2m_domain_mean_c,
+       stddev_samp(t2m_c) AS climate_t2m_domain_std_monthly_c,
+       min(t2m_c) AS climate_t2m_domain_min_monthly_c,
+       max(t2m_c) AS climate_t2m_domain_max_monthly_c
+FROM monthly GROUP BY domain, year(valid_time)
+"""
+
+YEARLY_CELL_MEANS_SQL = f"""
+WITH merged AS ({MERGED_GRID_SQL})
+SELECT domain, year(valid_time)::INT AS year, latitude, longitude, avg(t2m::DOUBLE) - 273.15 AS t2m_c
+FROM merged WHERE t2m IS NOT NULL
+GROUP BY domain, year(valid_time), latitude, longitude
+"""
+
+MONTHS_PER_YEAR_SQL = """
+SELECT domain, year(valid_time)::INT AS year, count(DISTINCT valid_time) AS months
+FROM t2m_cells GROUP BY domain, year(valid_time)
+"""
+
+GRID_EXTENT_SQL = """
+SELECT domain, min(latitude) AS lat_min, max(latitude) AS lat_max,
+       min(longitude) AS lon_min, max(longitude) AS lon_max
+FROM t2m_cells GROUP BY domain
+"""
+
+GRID_ROWS_WITH_VALUE_SQL = """
+SELECT * FROM t2m_cells WHERE t2m IS NOT NULL AND NOT isnan(t2m)
+"""
+
+GRID_CELSIUS_SQL = """
+SELECT domain, valid_time, latitude, longitude, expver, received_at,
+       CASE WHEN isnan(t2m) THEN NULL ELSE t2m::DOUBLE - 273.15 END AS t2m_c
+FROM t2m_cells
+"""
+
+GRID_NAN_AS_NULL_SQL = """
+SELECT domain, valid_time, latitude, longitude,
+       CASE WHEN isnan(t2m) THEN NULL ELSE t2m END AS t2m, expver, received_at
+FROM t2m_cells
+"""
+
+CENTROIDS_IN_EXTENT_SQL = f"""
+WITH extent AS ({GRID_EXTENT_SQL})
+SELECT e.domain, c.m49, c.lat, c.lon
+FROM extent e JOIN country_centroids c
+  ON c.lat BETWEEN e.lat_min AND e.lat_max AND c.lon BETWEEN e.lon_min AND e.lon_max
+"""
+
+# Nearest axis value per point and axis: smallest distance, larger value on a tie.
+SNAPPED_CENTROIDS_SQL = f"""
+WITH inside AS ({CENTROIDS_IN_EXTENT_SQL}),
+lats AS (SELECT DISTINCT domain, latitude AS v FROM t2m_cells),
+lons AS (SELECT DISTINCT domain, longitude AS v FROM t2m_cells),
+snap_lat AS (
+  SELECT i.domain, i.m49, arg_min(l.v, [abs(i.lat - l.v), -l.v]) AS cell_latitude
+  FROM inside i JOIN lats l USING (domain) GROUP BY i.domain, i.m49),
+snap_lon AS (
+  SELECT i.domain, i.m49, arg_min(l.v, [abs(i.lon - l.v), -l.v]) AS cell_longitude
+  FROM inside i JOIN lons l USING (domain) GROUP BY i.domain, i.m49)
+SELECT domain, m49, cell_latitude, cell_longitude
+FROM snap_lat JOIN snap_lon USING (domain, m49)
+"""
+
+NEAREST_CELL_SERIES_SQL = f"""
+WITH merged AS ({MERGED_GRID_SQL}), snapped AS ({SNAPPED_CENTROIDS_SQL})
+SELECT s.domain, s.m49, s.cell_latitude, s.cell_longitude, g.valid_time, g.t2m::DOUBLE AS t2m_k
+FROM snapped s JOIN merged g
+  ON g.domain = s.domain AND g.latitude = s.cell_latitude AND g.longitude = s.cell_longitude
+"""
+
+LOCAL_YEARLY_MEANS_SQL = f"""
+WITH series AS ({NEAREST_CELL_SERIES_SQL})
+SELECT domain, year(valid_time)::INT AS year, m49, avg(t2m_k - 273.15) AS climate_t2m_local_mean_c
+FROM series GROUP BY domain, year(valid_time), m49
+"""
+
+SNAP_REPORT_SQL = f"""
+WITH extent AS ({GRID_EXTENT_SQL}),
+inside AS (
+  SELECT e.*, c.m49, c.lat, c.lon FROM extent e JOIN country_centroids c
+    ON c.lat BETWEEN e.lat_min AND e.lat_max AND c.lon BETWEEN e.lon_min AND e.lon_max),
+lats AS (SELECT DISTINCT domain, latitude AS v FROM t2m_cells),
+lons AS (SELECT DISTINCT domain, longitude AS v FROM t2m_cells),
+lat_nb AS (
+  SELECT i.domain, i.m49, max(l.v) FILTER (WHERE l.v <= i.lat) AS lo, min(l.v) FILTER (WHERE l.v >= i.lat) AS hi, any_value(i.lat) AS p
+  FROM inside i JOIN lats l USING (domain) GROUP BY i.domain, i.m49),
+lon_nb AS (
+  SELECT i.domain, i.m49, max(l.v) FILTER (WHERE l.v <= i.lon) AS lo, min(l.v) FILTER (WHERE l.v >= i.lon) AS hi, any_value(i.lon) AS p
+  FROM inside i JOIN lons l USING (domain) GROUP BY i.domain, i.m49),
+flags AS (
+  SELECT i.domain,
+         (i.lat = i.lat_min OR i.lat = i.lat_max OR i.lon = i.lon_min OR i.lon = i.lon_max) AS edge,
+         ((a.hi - a.p = a.p - a.lo AND a.hi <> a.lo) OR (b.hi - b.p = b.p - b.lo AND b.hi <> b.lo)) AS tie
+  FROM inside i JOIN lat_nb a USING (domain, m49) JOIN lon_nb b USING (domain, m49))
+SELECT e.domain, count(f.domain) AS in_bounds,
+       coalesce(sum(f.edge::INT), 0)::BIGINT AS on_edge, coalesce(sum(f.tie::INT), 0)::BIGINT AS tied
+FROM extent e LEFT JOIN flags f USING (domain) GROUP BY e.domain
+"""
+
+CASE_KEYS_SQL = """
+SELECT DISTINCT domain, DIM_TIME AS year, DIM_GEO_CODE_M49 AS m49 FROM case_reports
+"""
+
+CENTROIDS_OF_CASES_SQL = """
+SELECT * FROM country_centroids
+WHERE m49 IN (SELECT DIM_GEO_CODE_M49 FROM case_reports WHERE DIM_GEO_CODE_M49 IS NOT NULL)
+"""
+
+KEYS_WITH_DOMAIN_FEATURES_SQL = f"""
+WITH keys AS ({CASE_KEYS_SQL}), yearly AS ({YEARLY_DOMAIN_FEATURES_SQL})
+SELECT k.domain, k.year, k.m49, y.climate_t2m_domain_mean_c, y.climate_t2m_domain_std_monthly_c,
+       y.climate_t2m_domain_min_monthly_c, y.climate_t2m_domain_max_monthly_c
+FROM keys k LEFT JOIN yearly y ON k.domain = y.domain AND k.year = y.year
+"""
+
+KEYS_WITH_LOCAL_FEATURE_SQL = f"""
+WITH keys AS ({CASE_KEYS_SQL}), local_means AS ({LOCAL_YEARLY_MEANS_SQL})
+SELECT k.domain, k.year, k.m49, l.climate_t2m_local_mean_c
+FROM keys k LEFT JOIN local_means l ON k.domain = l.domain AND k.year = l.year AND k.m49 = l.m49
+"""
+
+CLIMATE_FEATURE_TABLE_SQL = f"""
+WITH d AS ({KEYS_WITH_DOMAIN_FEATURES_SQL}), l AS ({KEYS_WITH_LOCAL_FEATURE_SQL})
+SELECT d.*, l.climate_t2m_local_mean_c
+FROM d JOIN l ON d.domain = l.domain AND d.year IS NOT DISTINCT FROM l.year AND d.m49 IS NOT DISTINCT FROM l.m49
+"""
+
+FEATURE_COVERAGE_SQL = f"""
+WITH f AS ({CLIMATE_FEATURE_TABLE_SQL})
+SELECT domain, count(*) AS feature_rows, count(climate_t2m_domain_mean_c) AS with_domain_mean,
+       count(climate_t2m_local_mean_c) AS with_local_mean
+FROM f GROUP BY domain
+"""
+
+ENRICHED_CASES_SQL = f"""
+WITH f AS ({CLIMATE_FEATURE_TABLE_SQL})
+SELECT c.*, f.climate_t2m_domain_mean_c, f.climate_t2m_domain_std_monthly_c,
+       f.climate_t2m_domain_min_monthly_c, f.climate_t2m_domain_max_monthly_c, f.climate_t2m_local_mean_c
+FROM case_reports c LEFT JOIN f
+  ON c.domain IS NOT DISTINCT FROM f.domain AND c.DIM_TIME IS NOT DISTINCT FROM f.year
+ AND c.DIM_GEO_CODE_M49 IS NOT DISTINCT FROM f.m49
+"""
+
+# Slabs unrolled to cells; malformed slabs (shape differs from axes) are skipped.
+SLAB_CELLS_SQL = """
+WITH good AS (
+  SELECT * FROM t2m_slabs
+  WHERE t2m IS NOT NULL AND len(t2m) = len(latitude)
+    AND list_bool_and(list_transform(t2m, lambda r: r IS NOT NULL AND len(r) = len(longitude)))),
+rows_ AS (
+  SELECT domain, valid_time, expver, received_at, latitude, longitude,
+         unnest(range(len(t2m))) AS i, t2m FROM good),
+cells AS (
+  SELECT domain, valid_time, expver, received_at, latitude[i + 1] AS lat, longitude, t2m[i + 1] AS r
+  FROM rows_),
+flat AS (
+  SELECT domain, valid_time, expver, received_at, lat, longitude, unnest(range(len(r))) AS j, r FROM cells)
+SELECT domain, valid_time, lat::DOUBLE AS latitude, longitude[j + 1]::DOUBLE AS longitude,
+       CASE WHEN isnan(r[j + 1]) THEN NULL ELSE r[j + 1] END AS t2m, expver, received_at
+FROM flat
+"""
+
+SLAB_MONTHLY_DOMAIN_MEANS_SQL = f"""
+WITH cells AS ({SLAB_CELLS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY domain, valid_time, latitude, longitude
+                               ORDER BY (expver = '0001') DESC, received_at DESC) AS rn FROM cells)
+SELECT domain, valid_time, avg(t2m::DOUBLE) AS t2m_k, avg(t2m::DOUBLE) - 273.15 AS t2m_c
+FROM ranked WHERE rn = 1 GROUP BY domain, valid_time
+"""
+
+BOTH_GRIDS_SQL = f"""
+SELECT *, 'cells' AS source FROM ({GRID_NAN_AS_NULL_SQL})
+UNION ALL
+SELECT *, 'slabs' AS source FROM ({SLAB_CELLS_SQL})
+"""
