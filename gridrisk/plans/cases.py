@@ -79,7 +79,7 @@ def case_revisions_upsert(spark: SparkSession, tables_dir: str, target: str | No
     """
     source = load_cases(spark, tables_dir)
     target = target or work_path(spark, "case_reports_latest", fingerprint(table_path(tables_dir, "case_reports")))
-    return store.upsert(source, target, cases.latest_versions, partition_by=["domain"])
+    return store.upsert(source, target, cases.latest_versions, partition_by=["domain", "DIM_TIME"])
 
 
 def code_point_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,7 +264,8 @@ CASE_NUMERIC_COLUMNS = [
 CASE_FLOAT_COLUMNS = ["RATE_PER_1000_N", "RATE_PER_1000_NL", "RATE_PER_1000_NU"]
 
 
-def _value(c: str) -> str:
+def sql_number(c: str) -> str:
+    """DuckDB expression: the column as DOUBLE, NaN as NULL."""
     return f'CASE WHEN isnan("{c}"::DOUBLE) THEN NULL ELSE "{c}"::DOUBLE END'
 
 
@@ -274,7 +275,7 @@ COLUMN_INFO_SQL = " UNION ALL ".join(
                        ELSE lower(column_type) END
                 FROM (DESCRIBE case_reports) WHERE column_name = '{c}')
                AS data_type, {i} AS position,
-               count({_value(c) if c in CASE_FLOAT_COLUMNS else f'"{c}"'}) AS non_null, count(*) AS rows
+               count({sql_number(c) if c in CASE_FLOAT_COLUMNS else f'"{c}"'}) AS non_null, count(*) AS rows
         FROM case_reports"""
     for i, c in enumerate(CASE_COLUMNS)
 )
@@ -283,7 +284,7 @@ NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count(v) AS count, min(v) + avg(d) AS mean, stddev_samp(d) AS std,
                min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50,
                quantile_cont(v, 0.75) AS q75, max(v) AS max
-        FROM (SELECT v, v - min(v) OVER () AS d FROM (SELECT {_value(c)} AS v FROM case_reports))"""
+        FROM (SELECT v, v - min(v) OVER () AS d FROM (SELECT {sql_number(c)} AS v FROM case_reports))"""
     for c in CASE_NUMERIC_COLUMNS
 )
 
@@ -291,7 +292,7 @@ _LABELLED_NUMERIC = [*CASE_NUMERIC_COLUMNS, "outbreak"]
 
 PAIRWISE_CORRELATION_SQL = f"""
 WITH raw AS (
-  SELECT {", ".join(f'{_value(c)} AS "{c}"' for c in CASE_NUMERIC_COLUMNS)},
+  SELECT {", ".join(f'{sql_number(c)} AS "{c}"' for c in CASE_NUMERIC_COLUMNS)},
          CASE WHEN RATE_PER_1000_NL > 50 AND NOT isnan(RATE_PER_1000_NL) THEN 1.0 ELSE 0.0 END AS outbreak
   FROM case_reports),
 l AS (SELECT {", ".join(f'"{c}" - min("{c}") OVER () AS "{c}"' for c in _LABELLED_NUMERIC)} FROM raw)

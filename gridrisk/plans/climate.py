@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.operators import climate, features, spatial
-from gridrisk.session import read_table
+from gridrisk.operators.climate import merge_cells
+from gridrisk.session import (fingerprint, fresh_path, path_exists, read_table, remove_path, sized_broadcast,
+                              table_path, work_path)
 from gridrisk.sources.grid import GRID_COLUMNS, combine_grids, explode_slabs, ingest_grid
 
 
@@ -137,6 +139,60 @@ def enrich_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.enrich_cases(load_cases(spark, tables_dir), climate_feature_table(spark, tables_dir))
 
 
+ETL_OUTPUTS = ("monthly_domain_series", "yearly_domain_features", "climate_features", "yearly_gridded")
+
+
+def write_climate_outputs(grid: DataFrame, cases: DataFrame, centroids: DataFrame, target: str,
+                          scratch: str) -> dict[str, str]:
+    """Write the four climate tables under ``target``, replacing earlier ones.
+
+    The deliveries are merged once and the merged cells written to
+    ``scratch`` (a fresh folder in shared storage): every output reads that
+    table, so the grid is shuffled once and a lost executor recomputes
+    nothing upstream of it.  Only centroids of countries in ``cases`` are
+    snapped.  Returns the path of each output.
+    """
+    spark = grid.sparkSession
+    merge_cells(grid, cluster_by_year=True).write.mode("overwrite").parquet(scratch)
+    merged = spark.read.parquet(scratch)
+    paths = {name: f"{target.rstrip('/')}/{name}" for name in ETL_OUTPUTS}
+
+    climate.yearly_cell_means(merged).write.mode("overwrite").parquet(paths["yearly_gridded"])
+    climate.domain_monthly_series(merged).write.mode("overwrite").parquet(paths["monthly_domain_series"])
+    monthly = spark.read.parquet(paths["monthly_domain_series"])
+    climate.domain_yearly_features(monthly).write.mode("overwrite").parquet(paths["yearly_domain_features"])
+    yearly = spark.read.parquet(paths["yearly_domain_features"])
+
+    snapped = sized_broadcast(spatial.snap_points(merged, features.case_countries(centroids, cases)).select(
+        "domain", "m49", "cell_latitude", "cell_longitude"))
+    local = spatial.local_annual_mean(spatial.cell_series(merged, snapped))
+    table = features.assemble_features(features.distinct_keys(cases), yearly, local)
+    table.write.mode("overwrite").parquet(paths["climate_features"])
+    return paths
+
+
+def climate_etl(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Whole climate job: write the monthly series, yearly features, feature table and yearly grid.
+
+    Fails before writing anything if the grid or the case table is absent.
+    Returns the written feature table.  Outputs go to ``target``, by default
+    a folder named after the inputs under the shared folder; a rerun replaces
+    them.
+    """
+    for name in ("t2m_cells", "case_reports", "country_centroids"):
+        if not path_exists(spark, table_path(tables_dir, name)):
+            raise FileNotFoundError(f"climate job input {name} is absent under {tables_dir}")
+    target = target or work_path(spark, "climate_etl", fingerprint(
+        *(table_path(tables_dir, t) for t in ("t2m_cells", "case_reports", "country_centroids"))))
+    scratch = fresh_path(spark, "merged_grid")
+    try:
+        paths = write_climate_outputs(load_grid(spark, tables_dir), load_cases(spark, tables_dir),
+                                      load_centroids(spark, tables_dir), target, scratch)
+    finally:
+        remove_path(spark, scratch)
+    return spark.read.parquet(paths["climate_features"])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over tables registered under their names.
 # Tests run these next to the Spark jobs and compare the rows.
