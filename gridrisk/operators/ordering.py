@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridrisk.session import sized_broadcast
+from gridrisk.session import materialize, sized_broadcast
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -33,7 +33,7 @@ def ordered_positions(df: DataFrame, order_by: Sequence[str], group_by: Sequence
     n = ranges or max(spark.sparkContext.defaultParallelism * 2, 8)
     keys = [*group_by, *order_by]
     ranged = df.repartitionByRange(n, *_cols(keys)).withColumn("_range", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged)
     counts = ranged.groupBy(*group_by, "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -15,7 +15,7 @@ from gridrisk.operators import features as feature_ops
 from gridrisk.operators import metrics, ordering
 from gridrisk.plans import cases as case_jobs
 from gridrisk.plans.climate import load_centroids, load_grid
-from gridrisk.session import fingerprint, fresh_path, read_table, table_path, work_path
+from gridrisk.session import fingerprint, fresh_path, materialize, read_table, table_path, work_path
 
 log = logging.getLogger(__name__)
 
@@ -59,8 +59,8 @@ def labelled_split(spark: SparkSession, tables_dir: str, seed: int = split.DEFAU
     Checkpointed to the shared folder: the climate features behind it are
     computed once, and a lost executor does not recompute them.
     """
-    labelled = case_ops.label_outbreaks(enriched_cases(spark, tables_dir)).checkpoint(eager=True)
-    return split.stratified_split(labelled, seed=seed).checkpoint(eager=True)
+    labelled = materialize(case_ops.label_outbreaks(enriched_cases(spark, tables_dir)))
+    return materialize(split.stratified_split(labelled, seed=seed))
 
 
 def train_on(rows: DataFrame, exclude: Sequence[str] = (), num_trees: int = forest_model.NUM_TREES,
@@ -193,7 +193,7 @@ def batch_score(spark: SparkSession, tables_dir: str, bundle: str | None = None)
     fitted = forest_model.load_bundle(spark, bundle) if bundle else outbreak_model(spark, tables_dir)
     scored = score_requests(fitted, read_table(spark, tables_dir, "score_requests"))
     numbered = ordering.ordered_positions(scored, order_by=["request_id"], name="row_number")
-    result = numbered.select("request_id", "row_number", "prediction", "p_outbreak").checkpoint(eager=True)
+    result = materialize(numbered.select("request_id", "row_number", "prediction", "p_outbreak"))
     counts = result.groupBy("prediction").count().orderBy("prediction").collect()
     log.info("rows per predicted class: %s", {r["prediction"]: r["count"] for r in counts})
     return result
@@ -208,7 +208,7 @@ def score_latest(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """
     fitted = outbreak_model(spark, tables_dir)
     cases = read_table(spark, tables_dir, "case_reports")
-    latest = ordering.tail_rows(cases, n).checkpoint(eager=True)
+    latest = materialize(ordering.tail_rows(cases, n))
     domains = latest.select("domain").distinct()
     grid = load_grid(spark, tables_dir).join(F.broadcast(domains), "domain", "left_semi")
     feats = feature_ops.climate_feature_table(latest, grid, load_centroids(spark, tables_dir))

@@ -13,6 +13,7 @@ import hashlib
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and store it in the shared folder, cutting its lineage.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the count and again for the write.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Materialise a derived table and mark it for broadcast if it is small.
 
@@ -70,8 +84,7 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     lost executor does not recompute the upstream scan) and counted.  Above
     ``max_rows`` it is returned unmarked and joins fall back to a shuffle.
     """
-    shared_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    stored = materialize(df)
     if stored.count() <= max_rows:
         return F.broadcast(stored)
     return stored

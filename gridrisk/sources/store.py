@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.session import path_exists, shared_dir
+from gridrisk.session import materialize, path_exists
 
 # Above this many touched partitions the stored rows are selected by a join
 # instead of a pruning filter, to keep the query plan small.
@@ -51,7 +51,6 @@ def upsert(batch: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame],
     if not table_exists(spark, path):
         merge(batch).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return read_stored(spark, path, batch)
-    shared_dir(spark)
     touched = batch.select(*partition_by).distinct().collect()
     stored = read_stored(spark, path, batch)
     if len(touched) <= MAX_PRUNING_TERMS:
@@ -60,7 +59,7 @@ def upsert(batch: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame],
         keys = batch.select(*partition_by).distinct()
         cond = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(keys[c]) for c in partition_by])
         current = stored.join(keys, cond, "left_semi")
-    merged = merge(current.unionByName(batch)).checkpoint(eager=True)
+    merged = materialize(merge(current.unionByName(batch)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return read_stored(spark, path, batch)

@@ -27,7 +27,7 @@ from gridrisk.functions import calendar_year, delivery_rank
 from gridrisk.operators import cases as case_ops
 from gridrisk.operators import climate, metrics
 from gridrisk.plans import training
-from gridrisk.session import fingerprint, is_directory, read_table, shared_dir, table_path, work_path
+from gridrisk.session import fingerprint, is_directory, materialize, read_table, shared_dir, table_path, work_path
 from gridrisk.sources import store
 from gridrisk.sources.grid import ingest_grid
 
@@ -80,7 +80,7 @@ def merge_grid_batch(batch: DataFrame, batch_id: int, cells_path: str, series_pa
         "domain", calendar_year("valid_time").alias("year"), "valid_time", "latitude", "longitude", "t2m",
         delivery_rank("expver", "received_at").alias("_rank"))
     stored = store.upsert(_best_cell(rows), cells_path, _best_cell, partition_by=["domain", "year"])
-    months = rows.select("domain", "year", "valid_time").distinct().checkpoint(eager=True)
+    months = materialize(rows.select("domain", "year", "valid_time").distinct())
     touched = stored.join(F.broadcast(months.select("domain", "year").distinct()), ["domain", "year"], "left_semi")
     touched = touched.join(F.broadcast(months), ["domain", "year", "valid_time"], "left_semi")
     series = climate.domain_monthly_series(touched).withColumn("_batch", F.lit(batch_id).cast("long"))
