@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.functions import KELVIN_OFFSET, calendar_year
 from gridrisk.operators.climate import grid_extent
+from gridrisk.session import materialize
 
 
 def _bands(lo: str, hi: str) -> F.Column:
@@ -51,6 +52,14 @@ def grid_axes(grid: DataFrame) -> DataFrame:
     return lat.unionByName(lon).distinct()
 
 
+def extent_of_axes(axes: DataFrame) -> DataFrame:
+    """Latitude and longitude bounds of each domain, from its distinct axis values."""
+    lat, lon = F.col("axis") == "lat", F.col("axis") == "lon"
+    return axes.groupBy("domain").agg(
+        F.min(F.when(lat, F.col("coord"))).alias("lat_min"), F.max(F.when(lat, F.col("coord"))).alias("lat_max"),
+        F.min(F.when(lon, F.col("coord"))).alias("lon_min"), F.max(F.when(lon, F.col("coord"))).alias("lon_max"))
+
+
 def _axis_neighbours(axes: DataFrame, points: DataFrame) -> DataFrame:
     """For each (domain, point id, axis, coord): nearest axis values below and above."""
     queries = points.select("domain", "axis", "pid", "coord", F.lit(None).cast("double").alias("_axis_value"))
@@ -72,14 +81,20 @@ def _snap_inside(grid: DataFrame, centroids: DataFrame) -> DataFrame:
     """Centroids inside each domain with their snapped cell and edge/tie flags.
 
     ``centroids`` has ``m49, lat, lon`` with ``m49`` unique; it identifies the
-    point, so the result is deterministic whatever the partitioning.
+    point, so the result is deterministic whatever the partitioning.  The grid
+    is scanned once, for its distinct axis values (a partial aggregate); the
+    extents come from those.
     """
-    inside = points_in_extent(grid_extent(grid), centroids.select("m49", "lat", "lon"))
+    return _snap_against_axes(materialize(grid_axes(grid)), centroids)
+
+
+def _snap_against_axes(axes: DataFrame, centroids: DataFrame) -> DataFrame:
+    inside = points_in_extent(extent_of_axes(axes), centroids.select("m49", "lat", "lon"))
     axis_points = inside.select("domain", F.lit("lat").alias("axis"), F.col("m49").cast("long").alias("pid"),
                                 F.col("lat").alias("coord")).unionByName(
         inside.select("domain", F.lit("lon").alias("axis"), F.col("m49").cast("long").alias("pid"),
                       F.col("lon").alias("coord")))
-    near = _axis_neighbours(grid_axes(grid), axis_points)
+    near = _axis_neighbours(axes, axis_points)
     up = F.col("above") - F.col("coord")
     down = F.col("coord") - F.col("below")
     near = near.select(
@@ -114,12 +129,13 @@ def snap_report(grid: DataFrame, centroids: DataFrame) -> DataFrame:
 
     Domains with no centroid inside report zeros.
     """
-    counts = _snap_inside(grid, centroids).groupBy("domain").agg(
+    axes = materialize(grid_axes(grid))
+    counts = _snap_against_axes(axes, centroids).groupBy("domain").agg(
         F.count(F.lit(1)).alias("in_bounds"),
         F.sum(F.col("on_edge").cast("long")).alias("on_edge"),
         F.sum(F.col("tied").cast("long")).alias("tied"),
     )
-    return grid.select("domain").distinct().join(counts, "domain", "left").select(
+    return axes.select("domain").distinct().join(counts, "domain", "left").select(
         "domain",
         F.coalesce("in_bounds", F.lit(0)).cast("long").alias("in_bounds"),
         F.coalesce("on_edge", F.lit(0)).cast("long").alias("on_edge"),
