@@ -117,6 +117,33 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, num_trees: int = fo
     return _evaluate(scored.withColumnRenamed(LABEL, "outbreak"))
 
 
+def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 on the held-out split for four classifier families.
+
+    All four share the split, the preprocessing (fitted on the training rows)
+    and the balanced weights; the forest is the saved outbreak model.  Values
+    are rounded to 4 decimals.
+    """
+    rows = labelled_split(spark, tables_dir)
+    train = rows.filter(F.col("split") == "train").drop("split")
+    test = rows.filter(F.col("split") == "test").drop("split")
+    weighted = train.withColumn("weight", split.weight_column(split.class_counts(train)))
+    names = feature_columns(train.columns)
+    scored = [forest_model.score(outbreak_model(spark, tables_dir), test, keep=[LABEL])
+              .select(F.lit("random_forest").alias("model"), LABEL, "prediction")]
+    for name, estimator in forest_model.baseline_classifiers().items():
+        fitted = forest_model.fit_outbreak_model(weighted, names, estimator=estimator)
+        scored.append(fitted.pipeline.transform(test).select(
+            F.lit(name).alias("model"), LABEL, F.col("prediction").cast("int").alias("prediction")))
+    every = scored[0]
+    for s in scored[1:]:
+        every = every.unionByName(s)
+    counts = metrics.confusion_counts(every, group=["model"])
+    return metrics.with_binary_metrics(counts).select(
+        "model", F.col("rows").alias("test_rows"),
+        *[F.round(c, 4).alias(c) for c in ("accuracy", "precision", "recall", "f1")])
+
+
 def random_forest_fit(spark: SparkSession, tables_dir: str, num_trees: int = forest_model.NUM_TREES) -> DataFrame:
     """Summary of the fitted model: trees, raw features used, training rows and accuracy."""
     fitted = outbreak_model(spark, tables_dir, num_trees)

@@ -86,3 +86,12 @@ def test_a_single_class_gives_that_class_and_no_probability(spark):
     one = forest_model.fit_outbreak_model(df, ["x"], num_trees=3, max_depth=3)
     out = forest_model.score(one, df).collect()
     assert {r.prediction for r in out} == {0} and all(r.p_outbreak is None for r in out)
+
+
+def test_baseline_families_fit_with_the_same_preprocessing(rows):
+    counts = split.class_counts(rows)
+    weighted = rows.withColumn("weight", split.weight_column(counts))
+    for name, estimator in forest_model.baseline_classifiers().items():
+        fitted = forest_model.fit_outbreak_model(weighted, ["x", "y", "zone", "empty"], estimator=estimator)
+        preds = {r.prediction for r in fitted.pipeline.transform(rows).select("prediction").collect()}
+        assert preds <= {0.0, 1.0}, name
