@@ -145,6 +145,21 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- metrics
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _prefer_rocksdb(spark: SparkSession) -> None:
+    """Keep large de-duplication state on local disk (RocksDB) unless the session chose a store.
+
+    The default store holds every key in executor memory; the set of seen
+    prediction ids grows with the stream.
+    """
+    current = spark.conf.get(STATE_STORE_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def stream_prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running accuracy, precision, recall and F1 per run and model over streamed predictions.
 
@@ -154,6 +169,7 @@ def stream_prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     state = _state_dir(spark, "prediction_metrics", tables_dir, "model_predictions")
     target = f"{state}/counts"
+    _prefer_rocksdb(spark)
     once = _stream(spark, tables_dir, "model_predictions").dropDuplicates(["pred_id"])
     counts = metrics.confusion_counts(once, group=metrics.GROUP)
 
