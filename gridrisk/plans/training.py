@@ -206,10 +206,12 @@ def align_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return align(read_table(spark, tables_dir, "score_requests"), names, types, keep=["request_id"])
 
 
-def score_requests(fitted: forest_model.OutbreakModel, requests: DataFrame, id_col: str = "request_id") -> DataFrame:
+def score_requests(fitted: forest_model.OutbreakModel, requests: DataFrame, id_col: str = "request_id",
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Align requests to the model's features and score them (stateless, stream-safe)."""
-    aligned = align(requests, fitted.manifest.feature_names, fitted.manifest.feature_types, keep=[id_col])
-    return forest_model.score(fitted, aligned, keep=[id_col])
+    carried = [id_col, *keep]
+    aligned = align(requests, fitted.manifest.feature_names, fitted.manifest.feature_types, keep=carried)
+    return forest_model.score(fitted, aligned, keep=carried)
 
 
 def batch_score(spark: SparkSession, tables_dir: str, bundle: str | None = None) -> DataFrame:
@@ -218,9 +220,11 @@ def batch_score(spark: SparkSession, tables_dir: str, bundle: str | None = None)
     The counts of rows per predicted class are logged.
     """
     fitted = forest_model.load_bundle(spark, bundle) if bundle else outbreak_model(spark, tables_dir)
-    scored = score_requests(fitted, read_table(spark, tables_dir, "score_requests"))
-    numbered = ordering.ordered_positions(scored, order_by=["request_id"], name="row_number")
-    result = materialize(numbered.select("request_id", "row_number", "prediction", "p_outbreak"))
+    # Number the raw requests first, so the forest scores each row exactly once.
+    requests = read_table(spark, tables_dir, "score_requests")
+    numbered = ordering.ordered_positions(requests, order_by=["request_id"], name="row_number")
+    scored = score_requests(fitted, numbered, keep=["row_number"])
+    result = materialize(scored.select("request_id", "row_number", "prediction", "p_outbreak"))
     counts = result.groupBy("prediction").count().orderBy("prediction").collect()
     log.info("rows per predicted class: %s", {r["prediction"]: r["count"] for r in counts})
     return result
