@@ -31,8 +31,9 @@ from gridrisk.session import fingerprint, is_directory, materialize, read_table,
 from gridrisk.sources import store
 from gridrisk.sources.grid import ingest_grid
 
-# Files read per micro-batch (a table may be one file or a folder of them).
-MAX_FILES_PER_TRIGGER = 1
+# Files read per micro-batch (a table may be one file or a folder of them).  Each
+# grid or case batch rewrites the partitions it touches, so batches should be large.
+FILES_PER_BATCH = 64
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -46,10 +47,10 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).parquet(
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(
         _stream_path(spark, path))
 
 
@@ -94,7 +95,7 @@ def _latest_series(rows: DataFrame) -> DataFrame:
     return best.select("domain", "valid_time", "_v.t2m_k", "_v.t2m_c", "_batch")
 
 
-def stream_domain_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_domain_monthly(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Monthly domain means maintained from grid deliveries read as a stream."""
     state = _state_dir(spark, "domain_monthly", tables_dir, "t2m_cells")
     cells_path, series_path = f"{state}/cells", f"{state}/series"
@@ -103,7 +104,8 @@ def stream_domain_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_grid_batch(batch, batch_id, cells_path, series_path)
 
-    _run(_stream(spark, tables_dir, "t2m_cells").writeStream.foreachBatch(each), f"{state}/checkpoint")
+    source = _stream(spark, tables_dir, "t2m_cells", files_per_batch)
+    _run(source.writeStream.foreachBatch(each), f"{state}/checkpoint")
     return spark.read.parquet(series_path).select("domain", "valid_time", "t2m_k", "t2m_c")
 
 
@@ -112,7 +114,7 @@ def stream_domain_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 CASE_PARTITIONS = ["domain", "DIM_TIME"]
 
 
-def stream_case_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_case_upsert(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Latest version of each report key, maintained from the report export read as a stream."""
     state = _state_dir(spark, "case_upsert", tables_dir, "case_reports")
     target = f"{state}/latest"
@@ -121,14 +123,14 @@ def stream_case_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     def each(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, target, case_ops.latest_versions, partition_by=CASE_PARTITIONS)
 
-    source = _stream(spark, tables_dir, "case_reports")
+    source = _stream(spark, tables_dir, "case_reports", files_per_batch)
     _run(source.writeStream.foreachBatch(each), f"{state}/checkpoint")
     return store.read_stored(spark, target, read_table(spark, tables_dir, "case_reports"))
 
 
 # ------------------------------------------------------------------- scoring
 
-def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Score requests as they arrive with the saved outbreak model (loaded once per run).
 
     Scoring is stateless, so the exactly-once file sink alone guarantees one
@@ -137,7 +139,7 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = training.outbreak_model(spark, tables_dir)
     state = _state_dir(spark, "score_requests", tables_dir, "score_requests", "case_reports", "t2m_cells",
                        "country_centroids")
-    scored = training.score_requests(fitted, _stream(spark, tables_dir, "score_requests"))
+    scored = training.score_requests(fitted, _stream(spark, tables_dir, "score_requests", files_per_batch))
     _run(scored.writeStream.format("parquet").option("path", f"{state}/scored").outputMode("append"),
          f"{state}/checkpoint")
     return spark.read.parquet(f"{state}/scored").select("request_id", "prediction", "p_outbreak")
@@ -160,7 +162,7 @@ def _prefer_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
 
-def stream_prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_prediction_metrics(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running accuracy, precision, recall and F1 per run and model over streamed predictions.
 
     Copies of a ``pred_id`` are dropped against the state store, without a
@@ -170,7 +172,7 @@ def stream_prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
     state = _state_dir(spark, "prediction_metrics", tables_dir, "model_predictions")
     target = f"{state}/counts"
     _prefer_rocksdb(spark)
-    once = _stream(spark, tables_dir, "model_predictions").dropDuplicates(["pred_id"])
+    once = _stream(spark, tables_dir, "model_predictions", files_per_batch).dropDuplicates(["pred_id"])
     counts = metrics.confusion_counts(once, group=metrics.GROUP)
 
     def each(batch: DataFrame, batch_id: int) -> None:

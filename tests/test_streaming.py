@@ -47,9 +47,9 @@ def _deliver(spark, src_dir, name, order_col, parts_now):
 
 def test_monthly_series_stream_restarts_to_the_batch_result(spark, sf001):
     folder, rest = _deliver(spark, sf001, "t2m_cells", "received_at", 2)
-    stream_jobs.stream_domain_monthly(spark, folder)
+    stream_jobs.stream_domain_monthly(spark, folder, files_per_batch=1)
     rest()
-    got = stream_jobs.stream_domain_monthly(spark, folder)
+    got = stream_jobs.stream_domain_monthly(spark, folder, files_per_batch=1)
     want = climate.domain_monthly_series(climate.merge_cells(climate_jobs.load_grid(spark, sf001)))
     ok, why = rows_match(spark_rows(got), spark_rows(want.select(*got.columns)))
     assert ok, why
@@ -57,9 +57,9 @@ def test_monthly_series_stream_restarts_to_the_batch_result(spark, sf001):
 
 def test_case_upsert_stream_restarts_to_the_batch_result(spark, sf001):
     folder, rest = _deliver(spark, sf001, "case_reports", "report_id", 1)
-    stream_jobs.stream_case_upsert(spark, folder)
+    stream_jobs.stream_case_upsert(spark, folder, files_per_batch=1)
     rest()
-    got = stream_jobs.stream_case_upsert(spark, folder)
+    got = stream_jobs.stream_case_upsert(spark, folder, files_per_batch=1)
     want = case_ops.latest_versions(read_table(spark, sf001, "case_reports"))
     ok, why = rows_match(spark_rows(got), spark_rows(want.select(*got.columns)))
     assert ok, why
@@ -67,9 +67,9 @@ def test_case_upsert_stream_restarts_to_the_batch_result(spark, sf001):
 
 def test_metric_stream_counts_late_copies_once(spark, sf001):
     folder, rest = _deliver(spark, sf001, "model_predictions", "scored_at", 3)
-    stream_jobs.stream_prediction_metrics(spark, folder)
+    stream_jobs.stream_prediction_metrics(spark, folder, files_per_batch=1)
     rest()
-    got = stream_jobs.stream_prediction_metrics(spark, folder)
+    got = stream_jobs.stream_prediction_metrics(spark, folder, files_per_batch=1)
     want = metrics.binary_metrics(read_table(spark, sf001, "model_predictions"))
     ok, why = rows_match(spark_rows(got), spark_rows(want.select(*got.columns)))
     assert ok, why
@@ -79,9 +79,9 @@ def test_scoring_stream_equals_batch_scoring(spark, sf0001):
     folder, rest = _deliver(spark, sf0001, "score_requests", "received_at", 2)
     for t in ("case_reports", "t2m_cells", "country_centroids"):
         read_table(spark, sf0001, t).write.parquet(f"{folder}/{t}.parquet")
-    stream_jobs.stream_score_requests(spark, folder)
+    stream_jobs.stream_score_requests(spark, folder, files_per_batch=1)
     rest()
-    got = stream_jobs.stream_score_requests(spark, folder)
+    got = stream_jobs.stream_score_requests(spark, folder, files_per_batch=1)
     fitted = training.outbreak_model(spark, folder)
     want = forest_model.score(fitted, training.align(read_table(spark, sf0001, "score_requests"),
                                                      fitted.manifest.feature_names, fitted.manifest.feature_types,
