@@ -23,6 +23,8 @@ from gridrisk.session import sized_broadcast
 QUARTILES = (0.25, 0.5, 0.75)
 # Rank accuracy of the approximate pass that brackets each exact quantile.
 BRACKET_ACCURACY = 10_000
+# Below this many values a full ranking is cheaper than bracketing.
+FULL_RANK_BELOW = 1_000_000
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -65,7 +67,7 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(values: DataFrame, probabilities: Sequence[float] = QUARTILES,
-                    accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+                    accuracy: int = BRACKET_ACCURACY, full_rank_below: int = FULL_RANK_BELOW) -> DataFrame:
     """(column_name, p, quantile): linear interpolation between order statistics.
 
     ``values`` is (column_name, value) without missing values.  The value at
@@ -76,15 +78,19 @@ def exact_quantiles(values: DataFrame, probabilities: Sequence[float] = QUARTILE
     counts the values under and up to that bracket, and a third ranks just the
     values inside it, offset by the count below.  If the counts show that a
     bracket misses its ranks, every value is ranked instead, so the result is
-    always exact.
+    always exact.  Inputs of fewer than ``full_rank_below`` values are ranked
+    whole straight away, which takes fewer jobs.
     """
     probs = [float(p) for p in probabilities]
     margin = 2.0 / accuracy
     edges = sorted({min(max(q, 0.0), 1.0) for p in probs for q in (p - margin, p + margin)})
     approx = values.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("value", edges, accuracy).alias("_edges"))
+    found = approx.collect()
+    if sum(r["n"] for r in found) < full_rank_below:
+        return _quantiles_by_full_rank(values, probs)
     rows = []
-    for r in approx.collect():
+    for r in found:
         at = dict(zip(edges, r["_edges"]))
         for p in probs:
             h = p * (r["n"] - 1)

@@ -196,7 +196,7 @@ def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
     rng = np.random.default_rng(7)
     xs = np.concatenate([rng.integers(0, 5, 30_000).astype(float), rng.normal(size=20_011)])
     df = spark.createDataFrame([("x", float(v)) for v in xs], "column_name string, value double")
-    got = {r.p: r.quantile for r in profile.exact_quantiles(df, (0.1, 0.25, 0.5, 0.75, 0.999)).collect()}
+    got = {r.p: r.quantile for r in profile.exact_quantiles(df, (0.1, 0.25, 0.5, 0.75, 0.999), full_rank_below=0).collect()}
     for p, q in got.items():
         assert q == pytest.approx(float(np.quantile(xs, p)), abs=1e-12)
 
@@ -206,5 +206,5 @@ def test_exact_quantiles_fall_back_to_full_ranking_when_a_bracket_misses(spark,
     # An approximate pass that answers 100 for every edge brackets no wanted rank.
     monkeypatch.setattr(profile.F, "percentile_approx",
                         lambda col, edges, accuracy: F.array(*[F.lit(100.0) for _ in edges]))
-    got = {r.p: r.quantile for r in profile.exact_quantiles(df, (0.5,)).collect()}
+    got = {r.p: r.quantile for r in profile.exact_quantiles(df, (0.5,), full_rank_below=0).collect()}
     assert got == {0.5: 3.0}
