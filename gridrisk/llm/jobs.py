@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import exact_dedup, packing, token_counts, token_files
+from gridrisk.llm import exact_dedup, language_id, packing, simhash, token_counts, token_files, toxicity
 from gridrisk.session import fresh_path, read_table
 
 
@@ -57,3 +57,31 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """A fixed share of the documents by id, to keep some out of learning."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document; one in four is held out from learning."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 4) == 2
+    dictionaries = language_id.learn_dictionaries(documents.where(~held_out))
+    found = language_id.identify_languages(documents.select("doc_id", "text"), dictionaries)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_rejected").alias("rejected"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, with evidence; one in three is held out from learning."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 3) == 1
+    examples = toxicity.learn_examples(documents, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(documents, examples)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near duplicates."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), words_each=3, radius=3)

@@ -161,3 +161,16 @@ def binary_rows(values: np.ndarray, edges: np.ndarray) -> pa.Array:
     width = values.dtype.itemsize
     offsets = pa.py_buffer(np.ascontiguousarray(edges * width, dtype=np.int32))
     return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Split texts into words: each text's first position, a code for each word, and the words coded.
+
+    Words are lower-cased runs between white space, without punctuation at their
+    ends; what is nothing but punctuation is an empty word.  Null counts as empty.
+    """
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    edges = np.asarray(split.offsets, dtype=np.int64)
+    coded = split.flatten().dictionary_encode()
+    words = pc.utf8_trim(pc.utf8_lower(coded.dictionary), string.punctuation + "«»“”„’…¿¡")
+    return edges - edges[0], np.asarray(coded.indices), words
