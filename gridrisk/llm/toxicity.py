@@ -36,8 +36,8 @@ def stems(words: pa.Array) -> pa.Array:
 def term_lists(texts: pa.Array, terms: pa.Array) -> Iterator[dict[int, int]]:
     """How often each of ``terms`` (by number) occurs in each text.
 
-    The number after the last term counts the words that hold none.  A text
-    without any term gives an empty list.
+    The number after the last term counts the words that hold none, rounded down to
+    a power of two.  A text without any term gives an empty list.
     """
     edges, codes, words = word_codes(texts)
     found = np.asarray(pc.fill_null(pc.index_in(stems(words), value_set=terms), -1))[codes]
@@ -46,7 +46,7 @@ def term_lists(texts: pa.Array, terms: pa.Array) -> Iterator[dict[int, int]]:
     for first, last, size in zip(bounds[:-1], bounds[1:], np.diff(edges).tolist()):
         counts = Counter(found[hits[first:last]].tolist())
         if counts and size > last - first:
-            counts[len(terms)] = int(size - (last - first))
+            counts[len(terms)] = 1 << (size - int(last - first)).bit_length() - 1
         yield counts
 
 
@@ -67,12 +67,12 @@ class Examples:
     bare_rate: float  # toxic share of the examples that have no term
 
     def nearest(self, ids: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` nearest examples and their cosines, nearest first; ties go to the first in the index."""
+        """The ``k`` nearest examples and their cosines, nearest first; ties go to the first found."""
         blocks = self.block_max.shape[1]
         bounds = weights @ self.block_max[ids]
         best, cosines = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < cosines[-1] - 1e-9:
+            if bounds[block] <= 0 or len(best) == k and bounds[block] <= cosines[-1] + 1e-12:
                 break
             sums = np.zeros(BLOCK)
             for cell, weight in zip((ids * blocks + block).tolist(), weights.tolist()):
@@ -102,8 +102,8 @@ def index_examples(terms: pa.Array, idf: np.ndarray, rows: list[tuple], shares:
         total = sum(stands[r[1]] for r in of)
         return sum(stands[True] for r in of if r[1]) / total if total else 0.0
 
-    # Examples with the same leading term share blocks, which keeps the blocks' bounds low.
-    held = sorted((r for r in rows if r[2]), key=lambda r: (min(r[2]), len(r[2]), str(r[0])))
+    # Examples with the same terms share blocks, which keeps the blocks' bounds low.
+    held = sorted((r for r in rows if r[2]), key=lambda r: (sorted(r[2]), sorted(r[2].items()), str(r[0])))
     toxic = np.array([r[1] for r in held], bool)
     vectors = [tf_idf(r[2], idf) for r in held]
     blocks = max(1, -(-len(held) // BLOCK))
@@ -137,10 +137,11 @@ def vote(examples: Examples, counts: dict[int, int], neighbours: int) -> tuple[f
 def learn_examples(
     docs: DataFrame,
     labels: DataFrame,
-    examples_per_label: int = 8000,
+    examples_per_label: int = 4000,
     max_terms: int = 2000,
     min_docs: int = 5,
     min_chi2: float = 20.0,
+    min_ratio: float = 5.0,
     other_weight: float = 1.0,
     label_col: str = "toxic",
     id_col: str = "doc_id",
@@ -149,7 +150,8 @@ def learn_examples(
     """Index up to about ``examples_per_label`` labelled documents of each label.
 
     Terms are the ``max_terms`` that differ most between the labels by the
-    chi-squared statistic, among those in at least ``min_docs`` examples.  All other
+    chi-squared statistic, among those in at least ``min_docs`` examples and at least
+    ``min_ratio`` times as common under one label as under the other.  All other
     words of a text count as one more term of weight ``other_weight``, so that a
     telling word weighs less in a long text.  Rows
     without label, and labels without document, teach nothing; a document with
@@ -176,10 +178,11 @@ def learn_examples(
     n, t = F.col("n"), F.col("t")
     every, toxic = F.lit(float(size["all"])), F.lit(float(size["toxic"]))
     chi2 = every * F.pow(t * every - n * toxic, F.lit(2)) / (n * (every - n) * toxic * (every - toxic))
+    ratio = (t + 0.5) / (toxic + 1) / ((n - t + 0.5) / (every - toxic + 1))
     chosen = (
         sample.mapInArrow(count_terms, "term string, n long, t long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
         .where((n >= min_docs) & (n < every) & F.lit(0 < size["toxic"] < size["all"]) & (F.length("term") > 1))
-        .withColumn("chi2", chi2).where(F.col("chi2") >= min_chi2)
+        .where((ratio >= min_ratio) | (ratio <= 1 / min_ratio)).withColumn("chi2", chi2).where(F.col("chi2") >= min_chi2)
         .orderBy(F.desc("chi2"), "term").limit(max_terms).collect()
     )
     terms = pa.array([r.term for r in chosen], pa.string())
@@ -208,8 +211,14 @@ def score_toxicity(docs: DataFrame, examples: Examples, neighbours: int = 11, id
     kind = dict(docs.select(F.col(id_col).alias("doc_id")).dtypes)["doc_id"]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict = {}  # texts with the same terms get the same votes
         for batch in slices(batches):
-            found = [vote(examples, counts, neighbours) for counts in term_lists(batch["text"], examples.terms)]
+            found = []
+            for counts in term_lists(batch["text"], examples.terms):
+                key = frozenset(counts.items())
+                if key not in known:
+                    known[key] = vote(examples, counts, neighbours)
+                found.append(known[key])
             evidence = pa.struct([("doc_id", batch.schema.field("doc_id").type), ("cosine", pa.float64()), ("toxic", pa.bool_())])
             columns = [batch["doc_id"], pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(evidence))]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "evidence"])
