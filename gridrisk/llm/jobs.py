@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import exact_dedup, language_id, packing, simhash, token_counts, token_files, toxicity
+from gridrisk.llm import decontamination, exact_dedup, language_id, packing, simhash, token_counts, token_files, toxicity
 from gridrisk.session import fresh_path, read_table
 
 
@@ -85,3 +85,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near duplicates."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), words_each=3, radius=3)
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold items of the benchmark."""
+    return decontamination.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
