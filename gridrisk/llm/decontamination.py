@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.llm.storage import stored
-from gridrisk.llm.texts import binary_rows, slices, word_codes
+from gridrisk.llm.texts import binary_rows, slices, spans, word_codes
 
 #: Words in half a passage.
 HALF = 32
@@ -62,15 +62,15 @@ def read_items(benchmark: DataFrame, id_col: str, text_col: str, answer_col: str
     return Items([rows[k][0] for k in kept], [cut[0][k] for k in kept], [cut[1][k] for k in kept], vocabulary)
 
 
-def passages(ids: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Known words of documents by half passage: words, their halves, each half's document, and its first word."""
+def passages(ids: np.ndarray, edges: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Telling words of documents by half passage: words, their halves, each half's document, and its first word."""
     halves = np.maximum(1, -(-np.diff(edges) // HALF))
     first = np.cumsum(halves) - halves
     doc = np.repeat(np.arange(len(halves)), halves)
     start = (np.arange(len(doc)) - first[doc]) * HALF
     place = np.arange(len(ids)) - np.repeat(edges[:-1], np.diff(edges))
     half = np.repeat(first, np.diff(edges)) + place // HALF
-    known = ids >= 0
+    known = telling[ids]  # the last entry is for words that aren't the benchmark's
     return ids[known], half[known], doc, start
 
 
@@ -91,17 +91,22 @@ def batches_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
         yield batch, np.frombuffer(b"".join(batch["words"].to_pylist()), np.int32), np.concatenate([[0], edges])
 
 
-def latent_space(words: DataFrame, size: int, dimensions: int, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's IDF over all passages, and its place along the passages' leading singular vectors.
+def latent_space(
+    words: DataFrame, size: int, items: list[np.ndarray], dimensions: int, max_share: float, seed: int = 3
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's IDF over all passages, whether it is telling, and its place along their leading singular vectors.
+
+    Words in more than ``max_share`` of the passages tell nothing and have no place,
+    unless they are among the eight rarest of an item.
 
     With A the TF-IDF matrix of all passages and R random columns, one pass sums
     A'AR; the vectors follow from it by the Nyström formula.
     """
 
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, total = np.zeros(size + 1, np.int64), 0
+        found, every = np.zeros(size + 1, np.int64), np.append(np.ones(size, bool), False)
         for _, ids, edges in batches_of(batches):
-            known, half, doc, _ = passages(ids, edges)
+            known, half, doc, _ = passages(ids, edges, every)
             found[:size] += np.bincount(np.unique(half * size + known) % size, minlength=size)
             found[size] += len(doc)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), pa.array(found)], names=["word", "n"])
@@ -110,14 +115,18 @@ def latent_space(words: DataFrame, size: int, dimensions: int, seed: int = 3) ->
     for r in words.mapInArrow(frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
         counted[r.word] = r.n
     idf = np.log((1 + counted[size]) / (1 + counted[:size])).astype(np.float32)
+    telling = np.append(counted[:size] <= max_share * counted[size], False)
+    for item in items:
+        own = np.unique(item)
+        telling[own[np.argsort(counted[own], kind="stable")[:8]]] = True
     dimensions = min(dimensions, size)
-    random = np.random.default_rng(seed).standard_normal((size, dimensions))
+    random = np.random.default_rng(seed).standard_normal((size, dimensions)) * telling[:size, None]
     columns = [f"y{k}" for k in range(dimensions)]
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weighted, found = (idf[:, None] * random).astype(np.float32), np.zeros((size, dimensions))
         for _, ids, edges in batches_of(batches):
-            known, half, doc, _ = passages(ids, edges)
+            known, half, doc, _ = passages(ids, edges, telling)
             if not len(known):
                 continue
             places = sums(weighted, known, half, doc)
@@ -137,7 +146,7 @@ def latent_space(words: DataFrame, size: int, dimensions: int, seed: int = 3) ->
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     good = values > values.max(initial=0) * 1e-9
     basis = np.linalg.svd(product @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)[0]
-    return idf, basis.astype(np.float32)
+    return idf, telling, basis.astype(np.float32)
 
 
 def common_weight(item: np.ndarray, words: np.ndarray, weight: np.ndarray) -> float:
@@ -151,7 +160,8 @@ def common_weight(item: np.ndarray, words: np.ndarray, weight: np.ndarray) -> fl
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
-    dimensions: int = 96,
+    dimensions: int = 256,
+    max_share: float = 0.002,
     min_cosine: float = 0.3,
     min_carried: float = 0.5,
     min_common: float = 0.7,
@@ -179,18 +189,27 @@ def contaminated(
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     words = stored(texts.mapInArrow(encode, "doc_id long, words binary"), "benchmark_words")
-    idf, basis = latent_space(words, size, dimensions) if size else (np.empty(0), np.empty((0, 0)))
+    idf, telling, basis = latent_space(words, size, items.words, dimensions, max_share) if size else (np.empty(0), np.zeros(1, bool), np.empty((0, 0)))
     places = idf[:, None] * basis
     targets = np.array([places[w].sum(axis=0) for w in items.words]).reshape(len(items.ids), basis.shape[1])
     lengths = np.sqrt((targets**2).sum(axis=1)) + 1e-9
     weight = idf.astype(float) + 1e-3
+    needed = max(1, min((-(-2 * int(telling[np.unique(w)].sum()) // 5) for w in items.words), default=1))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, ids, edges in batches_of(batches):
             if not len(ids) or not len(items.ids):
                 continue
-            known, half, doc, start = passages(ids, edges)
-            vectors = sums(places, known, half, doc)
+            known, half, doc, start = passages(ids, edges, telling)
+            # Passages with fewer telling words than any item needs are left out early.
+            begin, end = np.searchsorted(half, np.arange(len(doc))), np.searchsorted(half, np.arange(len(doc)) + 1)
+            end[:-1] = np.where(doc[1:] == doc[:-1], end[1:], end[:-1])
+            rich = np.flatnonzero(end - begin >= needed)
+            if not len(rich):
+                continue
+            held = (end - begin)[rich]
+            vectors = np.add.reduceat(places[known[spans(begin[rich], held)]], np.cumsum(held) - held, axis=0)
+            doc, start = doc[rich], start[rich]
             products = vectors @ (targets / lengths[:, None]).T
             norms = np.sqrt((vectors**2).sum(axis=1)) + 1e-9
             at, item = np.nonzero((products > min_carried * lengths) & (products > min_cosine * norms[:, None]))
