@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import decontamination, exact_dedup, language_id, packing, simhash, token_counts, token_files, toxicity
+from gridrisk.llm import decontamination, exact_dedup, language_id, packing, repeated_spans, simhash, token_counts, token_files, toxicity
 from gridrisk.session import fresh_path, read_table
 
 
@@ -90,3 +90,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold items of the benchmark."""
     return decontamination.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of 200 bytes that occur again are removed."""
+    found = repeated_spans.without_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
