@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import decontamination, exact_dedup, language_id, packing, repeated_spans, simhash, token_counts, token_files, toxicity
+from gridrisk.llm import (
+    decontamination, exact_dedup, language_id, line_dedup, packing, repeated_spans, simhash, token_counts, token_files, toxicity,
+)
 from gridrisk.session import fresh_path, read_table
 
 
@@ -96,3 +98,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document once passages of 200 bytes that occur again are removed."""
     found = repeated_spans.without_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that occur before, up to two edits."""
+    return line_dedup.without_repeated_lines(read_table(spark, tables_dir, "documents"))
