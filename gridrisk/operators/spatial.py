@@ -65,9 +65,10 @@ def _axis_neighbours(axes: DataFrame, points: DataFrame) -> DataFrame:
     queries = points.select("domain", "axis", "pid", "coord", F.lit(None).cast("double").alias("_axis_value"))
     values = axes.select("domain", "axis", F.lit(None).cast("long").alias("pid"), "coord",
                          F.col("coord").alias("_axis_value"))
-    ordered = Window.partitionBy("domain", "axis").orderBy("coord")
-    below = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    above = ordered.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # Both frames begin at the first row, so each is kept up to date row by row.
+    axis = Window.partitionBy("domain", "axis")
+    below, above = (axis.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+                    for order in (F.asc("coord"), F.desc("coord")))
     return (
         queries.unionByName(values)
         .select("domain", "axis", "pid", "coord",

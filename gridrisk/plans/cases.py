@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.operators import cases, countries, metrics, ordering, profile
-from gridrisk.session import fingerprint, path_exists, read_table, table_path, work_path
+from gridrisk.session import fingerprint, path_exists, read_table, table_path, table_version, work_path
 from gridrisk.sources import store
 
 
@@ -78,7 +78,7 @@ def case_revisions_upsert(spark: SparkSession, tables_dir: str, target: str | No
     newly republished versions replace older ones and nothing else changes.
     """
     source = load_cases(spark, tables_dir)
-    target = target or work_path(spark, "case_reports_latest", fingerprint(table_path(tables_dir, "case_reports")))
+    target = target or work_path(spark, "case_reports_latest", table_version(spark, tables_dir, "case_reports"))
     return store.upsert(source, target, cases.latest_versions, partition_by=["domain", "DIM_TIME"])
 
 

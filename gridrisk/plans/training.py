@@ -15,7 +15,7 @@ from gridrisk.operators import features as feature_ops
 from gridrisk.operators import metrics, ordering
 from gridrisk.plans import cases as case_jobs
 from gridrisk.plans.climate import load_centroids, load_grid
-from gridrisk.session import fingerprint, fresh_path, materialize, read_table, table_path, work_path
+from gridrisk.session import fingerprint, fresh_path, materialize, path_exists, read_table, table_version, work_path
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def train_on(rows: DataFrame, exclude: Sequence[str] = (), num_trees: int = fore
 
 def model_path(spark: SparkSession, tables_dir: str, num_trees: int = forest_model.NUM_TREES,
                seed: int = forest_model.SEED) -> str:
-    key = fingerprint(*(table_path(tables_dir, t) for t in ("case_reports", "t2m_cells", "country_centroids")),
+    key = fingerprint(*(table_version(spark, tables_dir, t) for t in ("case_reports", "t2m_cells", "country_centroids")),
                       num_trees, forest_model.MAX_DEPTH, forest_model.MAX_BINS, seed)
     return work_path(spark, "models", key)
 
@@ -86,6 +86,8 @@ def outbreak_model(spark: SparkSession, tables_dir: str, num_trees: int = forest
     path = model_path(spark, tables_dir, num_trees)
     if forest_model.bundle_complete(spark, path):
         return forest_model.load_bundle(spark, path)
+    if path_exists(spark, path):
+        raise ValueError(f"the model bundle at {path} is incomplete")
     rows = labelled_split(spark, tables_dir)
     fitted = train_on(rows.filter(F.col("split") == "train"), num_trees=num_trees)
     forest_model.save_bundle(fitted, path)

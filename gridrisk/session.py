@@ -59,6 +59,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> str:
+    """Names a table by its files, their sizes and times, so that outputs saved for it expire when it is replaced."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    files = []
+    while found.hasNext():
+        status = found.next()
+        files.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return fingerprint(*sorted(files))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))

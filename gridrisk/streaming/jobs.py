@@ -27,7 +27,9 @@ from gridrisk.functions import calendar_year, delivery_rank
 from gridrisk.operators import cases as case_ops
 from gridrisk.operators import climate, metrics
 from gridrisk.plans import training
-from gridrisk.session import fingerprint, is_directory, materialize, read_table, shared_dir, table_path, work_path
+from gridrisk.session import (
+    fingerprint, is_directory, materialize, read_table, shared_dir, table_path, table_version, work_path,
+)
 from gridrisk.sources import store
 from gridrisk.sources.grid import ingest_grid
 
@@ -55,7 +57,7 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: in
 
 
 def _state_dir(spark: SparkSession, job: str, tables_dir: str, *tables: str) -> str:
-    return work_path(spark, "streams", job, fingerprint(*(table_path(tables_dir, t) for t in tables)))
+    return work_path(spark, "streams", job, fingerprint(*(table_version(spark, tables_dir, t) for t in tables)))
 
 
 def _run(writer, checkpoint: str) -> None:
