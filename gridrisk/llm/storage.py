@@ -14,5 +14,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executors are lost in between.
     """
     path = fresh_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -41,6 +41,8 @@ def test_repeats_in_and_across_documents(documents, odd_texts):
     for length in (50, 200):
         rows = {r.doc_id: tuple(r)[1:] for r in without_repeats(documents(texts), length).collect()}
         assert [rows[k] for k in range(len(texts))] == plain(texts, length)
+    spread = {r.doc_id: tuple(r)[1:] for r in without_repeats(documents(texts), 50, most_together=1).collect()}
+    assert [spread[k] for k in range(len(texts))] == plain(texts, 50)
     assert without_repeats(documents(["a"]).limit(0)).count() == 0
 
 
