@@ -88,3 +88,18 @@ def project_keys_and_rate(cases: DataFrame, dataset: str = "case_reports") -> Da
         F.col(RATE_COLUMN).cast("double").alias("rate"),
         F.lit(dataset).alias("dataset"),
     )
+
+
+def rate_trends(reports: DataFrame) -> DataFrame:
+    """Mean rate per country and year, its change against the year before, and that year's own change.
+
+    Changes are NULL where a year they need has no rate; gaps are not bridged.
+    """
+    rate = F.col(RATE_COLUMN).cast("double")
+    keyed = reports.select(F.col("DIM_GEO_CODE_M49").cast("int").alias("m49"), F.col("DIM_TIME").cast("int").alias("year"),
+                           F.when(~F.isnan(rate), rate).alias("rate")).dropna(subset=["m49", "year"])
+    # A window holds one country's years, one row each.
+    years = Window.partitionBy("m49").orderBy("year")
+    before, earlier = (F.max("rate").over(years.rangeBetween(-n, -n)) for n in (1, 2))
+    return keyed.groupBy("m49", "year").agg(F.avg("rate").alias("rate")).select(
+        "m49", "year", "rate", (F.col("rate") - before).alias("rate_change"), (before - earlier).alias("rate_change_lag1"))

@@ -13,7 +13,9 @@ into one task.  Every statistic then reads the merged cells:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridrisk.functions import KELVIN_OFFSET, calendar_year, delivery_rank, nan_to_null
@@ -117,3 +119,25 @@ def with_celsius(grid: DataFrame) -> DataFrame:
     """Every grid row with ``t2m`` replaced by ``t2m_c`` in degrees Celsius."""
     others = [c for c in grid.columns if c != "t2m"]
     return grid.select(*others, (nan_to_null(F.col("t2m").cast("double")) - F.lit(KELVIN_OFFSET)).alias("t2m_c"))
+
+
+def monthly_anomalies(monthly: DataFrame) -> DataFrame:
+    """Monthly domain means, each calendar month's mean over all years, and the difference."""
+    normal = F.avg("t2m_c").over(Window.partitionBy("domain", F.month("valid_time")))
+    return monthly.select("domain", "valid_time", "t2m_c", normal.alias("normal_c"), (F.col("t2m_c") - normal).alias("anomaly_c"))
+
+
+def delivery_audit(*shapes: DataFrame) -> DataFrame:
+    """Deliveries per domain and month over tables of cells or slabs; exact replays count once.
+
+    ``days_late`` runs from the end of the month to the last arrival.
+    """
+    parts = [rows.select("domain", F.col("valid_time").cast("timestamp_ntz").alias("valid_time"), "expver",
+                         F.col("received_at").cast("timestamp_ntz").alias("received_at")).distinct() for rows in shapes]
+    counted = reduce(DataFrame.unionByName, parts).distinct().groupBy("domain", "valid_time").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count_if(F.col("expver") == "0005").alias("preliminary"),
+        F.count_if(F.col("expver") == "0001").alias("final"), F.max("received_at").alias("last_received_at"))
+    late = F.expr("last_received_at - CAST(add_months(trunc(valid_time, 'MM'), 1) AS TIMESTAMP_NTZ)")
+    units = {"DAY": 1, "HOUR": 24, "MINUTE": 1440, "SECOND": 86400}
+    days = sum(F.extract(F.lit(unit), F.col("_late")).cast("double") / n for unit, n in units.items())
+    return counted.withColumn("_late", late).withColumn("days_late", days).drop("_late")

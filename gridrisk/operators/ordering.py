@@ -50,6 +50,22 @@ def ordered_positions(df: DataFrame, order_by: Sequence[str], group_by: Sequence
     return out
 
 
+def running_totals(df: DataFrame, column: str, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``before``: the sum of ``column`` over the group's earlier rows.
+
+    ``order_by`` must differ between the rows of a group.  Rows are
+    range-partitioned, so a hot group spans many tasks.
+    """
+    ranged = materialize(df.repartitionByRange(*_cols([*group_by, *order_by])).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*group_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*group_by, "_range").orderBy(*_cols(order_by)).rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(*group_by, "_range").agg(F.sum(column).alias("_sum"))
+    offsets = sums.select(*group_by, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    within = ranged.withColumn("_before", F.coalesce(F.sum(column).over(inside), F.lit(0)))
+    return within.join(sized_broadcast(offsets), [*group_by, "_range"]).select(
+        *df.columns, (F.col("_offset") + F.col("_before")).alias("before"))
+
+
 def head_rows(df: DataFrame, n: int = 5, order_by: str = "report_id") -> DataFrame:
     """The first ``n`` rows by ``order_by``, all columns unchanged (a top-k)."""
     return df.orderBy(F.col(order_by).asc()).limit(n)

@@ -1,11 +1,10 @@
 """Profiles of a table: column info, numeric summaries, quantiles, correlations.
 
 Counts, moments, extremes and co-moments are single-pass aggregates with
-map-side combining.  Exact quantiles rank only a narrow bracket of values
-around each wanted rank across the cluster (``ordered_positions``), found by
-an approximate pass and checked by counts, so no task holds a whole column
-and the full column is never sorted; the approximate variant uses
-``percentile_approx`` in the same single pass as the moments.
+map-side combining.  Exact quantiles order the distinct values with their counts
+across the cluster (``running_totals``), so no task holds a whole column or all
+copies of a value; the approximate variant uses ``percentile_approx`` in the same
+single pass as the moments.
 """
 
 from __future__ import annotations
@@ -17,14 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridrisk.operators.cases import is_numeric
-from gridrisk.operators.ordering import ordered_positions
-from gridrisk.session import sized_broadcast
+from gridrisk.operators.ordering import running_totals
+from gridrisk.session import materialize, sized_broadcast
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Rank accuracy of the approximate pass that brackets each exact quantile.
-BRACKET_ACCURACY = 10_000
-# Below this many values a full ranking is cheaper than bracketing.
-FULL_RANK_BELOW = 1_000_000
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -66,84 +61,25 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("value").isNotNull())
 
 
-def exact_quantiles(values: DataFrame, probabilities: Sequence[float] = QUARTILES,
-                    accuracy: int = BRACKET_ACCURACY, full_rank_below: int = FULL_RANK_BELOW) -> DataFrame:
-    """(column_name, p, quantile): linear interpolation between order statistics.
-
-    ``values`` is (column_name, value) without missing values.  The value at
-    rank h = p (n - 1) is ``v[floor(h)] + (h - floor(h)) (v[ceil(h)] - v[floor(h)])``.
-
-    Only a narrow bracket of values around each wanted rank is sorted.  One
-    pass finds approximate quantiles a little below and above p, a second
-    counts the values under and up to that bracket, and a third ranks just the
-    values inside it, offset by the count below.  If the counts show that a
-    bracket misses its ranks, every value is ranked instead, so the result is
-    always exact.  Inputs of fewer than ``full_rank_below`` values are ranked
-    whole straight away, which takes fewer jobs.
-    """
-    probs = [float(p) for p in probabilities]
-    margin = 2.0 / accuracy
-    edges = sorted({min(max(q, 0.0), 1.0) for p in probs for q in (p - margin, p + margin)})
-    approx = values.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", edges, accuracy).alias("_edges"))
-    found = approx.collect()
-    if sum(r["n"] for r in found) < full_rank_below:
-        return _quantiles_by_full_rank(values, probs)
-    rows = []
-    for r in found:
-        at = dict(zip(edges, r["_edges"]))
-        for p in probs:
-            h = p * (r["n"] - 1)
-            rows.append((r["column_name"], p, float(h), int(h // 1), int(-(-h // 1)),
-                         float(at[min(max(p - margin, 0.0), 1.0)]), float(at[min(max(p + margin, 0.0), 1.0)])))
-    spark = values.sparkSession
-    brackets = spark.createDataFrame(
-        rows, "column_name string, p double, h double, lo long, hi long, v_min double, v_max double")
-    joined = values.join(F.broadcast(brackets), "column_name")
-    counts = joined.groupBy("column_name", "p").agg(
-        F.count_if(F.col("value") < F.col("v_min")).alias("below"),
-        F.count_if(F.col("value") <= F.col("v_max")).alias("upto"))
-    checked = counts.join(F.broadcast(brackets), ["column_name", "p"])
-    misses = checked.filter((F.col("below") > F.col("lo")) | (F.col("upto") <= F.col("hi"))).limit(1).collect()
-    if misses:
-        return _quantiles_by_full_rank(values, probs)
-    offsets = F.broadcast(checked.select("column_name", "p", "below"))
-    inside = joined.filter((F.col("value") >= F.col("v_min")) & (F.col("value") <= F.col("v_max"))).select(
-        "column_name", "p", "value")
-    ranked = ordered_positions(inside, order_by=["value"], group_by=["column_name", "p"], name="_local")
-    ranked = ranked.join(offsets, ["column_name", "p"]).select(
-        "column_name", "p", "value", (F.col("_local") + F.col("below")).alias("position"))
-    wanted = F.broadcast(brackets.select("column_name", "p", "h", "lo", "hi"))
-    picked = ranked.join(wanted, ["column_name", "p"]).filter(
-        (F.col("position") == F.col("lo")) | (F.col("position") == F.col("hi")))
-    ends = picked.groupBy("column_name", "p", "h", "lo").agg(
-        F.max(F.when(F.col("position") == F.col("lo"), F.col("value"))).alias("v_lo"),
-        F.max(F.when(F.col("position") == F.col("hi"), F.col("value"))).alias("v_hi"))
-    return ends.select("column_name", "p",
-                       (F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("quantile"))
-
-
-def _quantiles_by_full_rank(values: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+def exact_quantiles(values: DataFrame, probabilities: Sequence[float] = QUARTILES) -> DataFrame:
     """(column_name, p, quantile): linear interpolation between order statistics.
 
     ``values`` is (column_name, value) without missing values.  The value at
     rank h = p (n - 1) is ``v[floor(h)] + (h - floor(h)) (v[ceil(h)] - v[floor(h)])``.
+    Each distinct value is counted first and then covers a run of ranks, so a
+    value that most rows share is one row when the values are ordered.
     """
-    ranked = ordered_positions(values, order_by=["value"], group_by=["column_name"])
-    sizes = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    probs = F.explode(F.array(*[F.lit(float(p)) for p in probabilities]))
-    wanted = sizes.select("column_name", "n", probs.alias("p")).select(
-        "column_name", "p", (F.col("p") * (F.col("n") - 1)).alias("h"))
-    wanted = wanted.select("column_name", "p", "h", F.floor("h").cast("long").alias("lo"),
-                           F.ceil("h").cast("long").alias("hi"))
-    needed = sized_broadcast(wanted.select("column_name", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("position")).distinct())
-    picked = ranked.join(needed, ["column_name", "position"]).select("column_name", "position", "value")
-    picked = sized_broadcast(picked)
-    lo = picked.select("column_name", F.col("position").alias("lo"), F.col("value").alias("v_lo"))
-    hi = picked.select("column_name", F.col("position").alias("hi"), F.col("value").alias("v_hi"))
-    return wanted.join(lo, ["column_name", "lo"]).join(hi, ["column_name", "hi"]).select(
-        "column_name", "p",
-        (F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("quantile"))
+    counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    placed = running_totals(counted, "n", order_by=["value"], group_by=["column_name"])
+    placed = materialize(placed)
+    probs = F.explode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("p")
+    sizes = placed.groupBy("column_name").agg(F.sum("n").alias("size")).select("column_name", "size", probs)
+    wanted = sizes.select("column_name", "p", (F.col("p") * (F.col("size") - 1)).alias("h"))
+    # One row for each column and probability.
+    ranks = placed.join(F.broadcast(wanted), "column_name")
+    at = lambda rank: F.max(F.when((F.col("before") <= rank) & (rank < F.col("before") + F.col("n")), F.col("value")))
+    ends = ranks.groupBy("column_name", "p", "h").agg(at(F.floor("h")).alias("lo"), at(F.ceil("h")).alias("hi"))
+    return ends.select("column_name", "p", (F.col("lo") + (F.col("h") - F.floor("h")) * (F.col("hi") - F.col("lo"))).alias("quantile"))
 
 
 def column_pilots(df: DataFrame, columns: Sequence[str]) -> list[float | None]:

@@ -82,6 +82,11 @@ def case_revisions_upsert(spark: SparkSession, tables_dir: str, target: str | No
     return store.upsert(source, target, cases.latest_versions, partition_by=["domain", "DIM_TIME"])
 
 
+def case_trend_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and year, how the incidence rate changed, as features that don't look ahead."""
+    return cases.rate_trends(cases.latest_versions(load_cases(spark, tables_dir)))
+
+
 def code_point_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return countries.code_point_join(read_table(spark, tables_dir, "iso_codes"),
                                      read_table(spark, tables_dir, "country_points"))
@@ -114,6 +119,11 @@ def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.binary_metrics(predictions(spark, tables_dir))
 
 
+def probability_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each logged model's probabilities rank outbreaks, and its best threshold."""
+    return metrics.probability_metrics(predictions(spark, tables_dir))
+
+
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.confusion_matrix(predictions(spark, tables_dir))
 
@@ -162,6 +172,36 @@ SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1
 """
 
+RATE_TRENDS_SQL = f"""
+WITH rates AS (
+    SELECT DIM_GEO_CODE_M49 AS m49, DIM_TIME AS year,
+           avg(CASE WHEN NOT isnan(RATE_PER_1000_NL) THEN RATE_PER_1000_NL END) AS rate
+    FROM ({LATEST_VERSION_PER_KEY_SQL}) WHERE m49 IS NOT NULL AND year IS NOT NULL GROUP BY ALL)
+SELECT a.m49, a.year, a.rate, a.rate - b.rate AS rate_change, b.rate - c.rate AS rate_change_lag1
+FROM rates a LEFT JOIN rates b ON b.m49 = a.m49 AND b.year = a.year - 1
+LEFT JOIN rates c ON c.m49 = a.m49 AND c.year = a.year - 2
+"""
+
+PROBABILITY_METRICS_SQL = """
+WITH logged AS (
+    SELECT DISTINCT pred_id, run_id, model, outbreak, p_outbreak FROM model_predictions
+    WHERE outbreak IS NOT NULL AND p_outbreak IS NOT NULL AND NOT isnan(p_outbreak)),
+ranked AS (
+    SELECT *, sum(outbreak) OVER least AS tp, count(*) OVER least AS flagged,
+           rank() OVER lowest + (count(*) OVER tied - 1) / 2 AS place, sum(outbreak) OVER every AS positives,
+           count(*) OVER every AS n
+    FROM logged WINDOW every AS (PARTITION BY run_id, model), tied AS (PARTITION BY run_id, model, p_outbreak),
+        lowest AS (PARTITION BY run_id, model ORDER BY p_outbreak),
+        least AS (PARTITION BY run_id, model ORDER BY p_outbreak DESC))
+SELECT run_id, model, count(*) AS rows, sum(outbreak)::BIGINT AS positives,
+       CASE WHEN max(positives) BETWEEN 1 AND max(n) - 1 THEN
+           (sum(place) FILTER (outbreak = 1) - max(positives) * (max(positives) + 1) / 2) / (max(positives) * (max(n) - max(positives)))
+       END AS roc_auc,
+       CASE WHEN max(positives) > 0 THEN max(2 * tp / (flagged + positives)) END AS best_f1,
+       CASE WHEN max(positives) > 0 THEN max({'f': 2 * tp / (flagged + positives), 'p': p_outbreak}).p END AS best_threshold
+FROM ranked GROUP BY run_id, model
+"""
+
 FIRST_FIVE_REPORTS_SQL = "SELECT * FROM case_reports ORDER BY report_id LIMIT 5"
 
 LAST_FIVE_REPORTS_SQL = "SELECT * FROM (SELECT * FROM case_reports ORDER BY report_id DESC LIMIT 5) ORDER BY report_id"

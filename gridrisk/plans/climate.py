@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridrisk import functions
 from gridrisk.operators import climate, features, spatial
 from gridrisk.operators.climate import merge_cells
 from gridrisk.session import (fingerprint, fresh_path, path_exists, read_table, remove_path, sized_broadcast,
-                              table_path, work_path)
-from gridrisk.sources.grid import GRID_COLUMNS, combine_grids, explode_slabs, ingest_grid
+                              table_path, table_version, work_path)
+from gridrisk.sources import store
+from gridrisk.sources.grid import GRID_COLUMNS, combine_grids, explode_slabs, ingest_grid, split_slabs
 
 
 def load_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,9 +32,16 @@ def grid_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_grid(spark, tables_dir).select(*GRID_COLUMNS)
 
 
-def grid_scan_slabs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Array slabs exploded into long rows, malformed slabs left out."""
-    return explode_slabs(read_table(spark, tables_dir, "t2m_slabs"))
+def grid_scan_slabs(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Array slabs exploded into long rows.
+
+    Slabs whose values don't match their axes are written to the table
+    ``quarantine`` instead, by default one under the shared folder.
+    """
+    slabs = read_table(spark, tables_dir, "t2m_slabs")
+    quarantine = quarantine or work_path(spark, "quarantined_slabs", table_version(spark, tables_dir, "t2m_slabs"))
+    split_slabs(slabs)[1].write.mode("overwrite").parquet(quarantine)
+    return explode_slabs(slabs)
 
 
 def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,10 +49,35 @@ def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return combine_grids(read_table(spark, tables_dir, "t2m_cells"), read_table(spark, tables_dir, "t2m_slabs"))
 
 
-def grid_final_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per domain, month and cell: the best delivery's value."""
-    merged = climate.merge_cells(load_grid(spark, tables_dir), with_delivery=True)
-    return merged.select(*GRID_COLUMNS)
+def merge_deliveries(cells: DataFrame, target: str) -> DataFrame:
+    """Merge grid deliveries into the table at ``target``, one row per cell and month, and return that table."""
+
+    def best(rows: DataFrame) -> DataFrame:
+        merged = climate.merge_cells(rows, with_delivery=True)
+        return merged.select(*GRID_COLUMNS, functions.calendar_year("valid_time").alias("year"))
+
+    dated = cells.select(*GRID_COLUMNS, functions.calendar_year("valid_time").alias("year"))
+    return store.upsert(dated, target, best, partition_by=["domain", "year"]).select(*GRID_COLUMNS)
+
+
+def grid_final_merge(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """One row per domain, month and cell: the best delivery's value, kept as a stored table.
+
+    Later deliveries are merged into the same ``target``; by default it is a
+    table under the shared folder that belongs to this state of the deliveries.
+    """
+    target = target or work_path(spark, "merged_grid", table_version(spark, tables_dir, "t2m_cells"))
+    return merge_deliveries(load_grid(spark, tables_dir), target)
+
+
+def grid_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per domain and month: deliveries of both shapes, preliminary and final ones, and how late the last came."""
+    return climate.delivery_audit(read_table(spark, tables_dir, "t2m_cells"), read_table(spark, tables_dir, "t2m_slabs"))
+
+
+def domain_anomaly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each domain's monthly mean as a departure from that calendar month's mean over all years."""
+    return climate.monthly_anomalies(domain_monthly_series(spark, tables_dir))
 
 
 def domain_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,6 +250,22 @@ SELECT domain, valid_time, avg(t2m::DOUBLE) AS t2m_k, avg(t2m::DOUBLE) - 273.15
 FROM merged GROUP BY domain, valid_time
 """
 
+MONTHLY_ANOMALIES_SQL = f"""
+WITH monthly AS ({MONTHLY_DOMAIN_MEANS_SQL})
+SELECT domain, valid_time, t2m_c, avg(t2m_c) OVER same AS normal_c, t2m_c - avg(t2m_c) OVER same AS anomaly_c
+FROM monthly WINDOW same AS (PARTITION BY domain, month(valid_time))
+"""
+
+DELIVERY_AUDIT_SQL = """
+WITH deliveries AS (
+    SELECT domain, valid_time, expver, received_at FROM t2m_cells
+    UNION SELECT domain, valid_time, expver, received_at FROM t2m_slabs)
+SELECT domain, valid_time, count(*) AS deliveries, count(*) FILTER (expver = '0005') AS preliminary,
+       count(*) FILTER (expver = '0001') AS "final", max(received_at) AS last_received_at,
+       (epoch_us(max(received_at)) - epoch_us(date_trunc('month', valid_time) + INTERVAL 1 MONTH)) / 86400e6 AS days_late
+FROM deliveries GROUP BY domain, valid_time
+"""
+
 YEARLY_DOMAIN_FEATURES_SQL = f"""
 WITH monthly AS ({MONTHLY_DOMAIN_MEANS_SQL})
 SELECT domain, year(valid_time)::INT AS year,

@@ -12,15 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.session import materialize, path_exists
 
-# Above this many touched partitions the stored rows are selected by a join
-# instead of a pruning filter, to keep the query plan small.
-MAX_PRUNING_TERMS = 512
-
 
 def table_exists(spark, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -31,12 +27,10 @@ def read_stored(spark, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def _matches(partition_by: Sequence[str], values) -> Column:
-    terms = []
-    for row in values:
-        parts = [F.col(c).eqNullSafe(F.lit(row[c])) for c in partition_by]
-        terms.append(reduce(lambda a, b: a & b, parts))
-    return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str) -> None:
+    # Rebalancing gives each partition as many files as its size calls for.
+    (rows.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite")
+     .option("partitionOverwriteMode", overwrite).partitionBy(*partition_by).parquet(path))
 
 
 def upsert(batch: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame],
@@ -49,17 +43,11 @@ def upsert(batch: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame],
     """
     spark = batch.sparkSession
     if not table_exists(spark, path):
-        merge(batch).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        _write(merge(batch), path, partition_by, "static")
         return read_stored(spark, path, batch)
-    touched = batch.select(*partition_by).distinct().collect()
-    stored = read_stored(spark, path, batch)
-    if len(touched) <= MAX_PRUNING_TERMS:
-        current = stored.filter(_matches(partition_by, touched))
-    else:
-        keys = batch.select(*partition_by).distinct()
-        cond = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(keys[c]) for c in partition_by])
-        current = stored.join(keys, cond, "left_semi")
-    merged = materialize(merge(current.unionByName(batch)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    batch = materialize(batch)
+    stored, touched = read_stored(spark, path, batch), batch.select(*partition_by).distinct()
+    same = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(touched[c]) for c in partition_by])
+    current = stored.join(touched, same, "left_semi")
+    _write(materialize(merge(current.unionByName(batch))), path, partition_by, "dynamic")
     return read_stored(spark, path, batch)

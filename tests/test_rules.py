@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridrisk.functions import parse_m49
 from gridrisk.ml import preprocess, split
 from gridrisk.operators import cases, climate, features, metrics, ordering, profile, spatial
+from gridrisk.plans import climate as climate_jobs
 from gridrisk.session import fresh_path
 from gridrisk.sources import csv as csv_source
 
@@ -196,15 +197,40 @@ def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
     rng = np.random.default_rng(7)
     xs = np.concatenate([rng.integers(0, 5, 30_000).astype(float), rng.normal(size=20_011)])
     df = spark.createDataFrame([("x", float(v)) for v in xs], "column_name string, value double")
-    got = {r.p: r.quantile for r in profile.exact_quantiles(df, (0.1, 0.25, 0.5, 0.75, 0.999), full_rank_below=0).collect()}
+    got = {r.p: r.quantile for r in profile.exact_quantiles(df, (0.1, 0.25, 0.5, 0.75, 0.999)).collect()}
     for p, q in got.items():
         assert q == pytest.approx(float(np.quantile(xs, p)), abs=1e-12)
 
 
-def test_exact_quantiles_fall_back_to_full_ranking_when_a_bracket_misses(spark, monkeypatch):
-    df = spark.createDataFrame([("x", float(v)) for v in (5, 1, 4, 2, 3, 3)], "column_name string, value double")
-    # An approximate pass that answers 100 for every edge brackets no wanted rank.
-    monkeypatch.setattr(profile.F, "percentile_approx",
-                        lambda col, edges, accuracy: F.array(*[F.lit(100.0) for _ in edges]))
-    got = {r.p: r.quantile for r in profile.exact_quantiles(df, (0.5,), full_rank_below=0).collect()}
-    assert got == {0.5: 3.0}
+def test_a_value_that_half_the_rows_share_is_ordered_once(spark, monkeypatch):
+    df = spark.createDataFrame([("x", float(v % 50 if v % 2 else 7)) for v in range(4000)], "column_name string, value double")
+    seen = []
+    real = profile.running_totals
+    monkeypatch.setattr(profile, "running_totals", lambda rows, *a, **k: seen.append(rows.count()) or real(rows, *a, **k))
+    assert {r.p: r.quantile for r in profile.exact_quantiles(df, (0.5,)).collect()} == {0.5: 7.0}
+    assert seen == [25]
+
+
+def test_later_deliveries_merge_into_the_written_grid(spark, sf0001, tmp_path):
+    cells = climate_jobs.load_grid(spark, sf0001)
+    early = cells.where("received_at < timestamp_ntz'2023-01-01 00:00:00'")
+    assert 0 < early.count() < cells.count()
+    climate_jobs.merge_deliveries(early, str(tmp_path / "parts"))
+    in_parts = climate_jobs.merge_deliveries(cells.subtract(early), str(tmp_path / "parts"))
+    at_once = climate_jobs.merge_deliveries(cells, str(tmp_path / "whole"))
+    assert in_parts.exceptAll(at_once).count() == at_once.exceptAll(in_parts).count() == 0
+    # Files follow the size of a partition, not the number of tasks.
+    for partition in (tmp_path / "whole").glob("domain=*/year=*"):
+        assert len(list(partition.glob("*.parquet"))) == 1
+
+
+def test_malformed_slabs_are_kept_aside(spark, tmp_path):
+    # Made-up slabs: the second one has a row of values too few.
+    rows = [("a", [1.0, 2.0], [5.0], [[280.0], [281.0]]), ("b", [1.0, 2.0], [5.0], [[280.0]])]
+    slabs = spark.createDataFrame(rows, "domain string, latitude array<double>, longitude array<double>, t2m array<array<float>>")
+    slabs = slabs.selectExpr("domain", "timestamp_ntz'2020-01-01 00:00:00' AS valid_time", "'0001' AS expver",
+                             "timestamp_ntz'2020-02-01 00:00:00' AS received_at", "latitude", "longitude", "t2m")
+    slabs.write.parquet(str(tmp_path / "t2m_slabs.parquet"))
+    cells = climate_jobs.grid_scan_slabs(spark, str(tmp_path), quarantine=str(tmp_path / "aside"))
+    assert [r.domain for r in cells.collect()] == ["a", "a"]
+    assert [r.domain for r in spark.read.parquet(str(tmp_path / "aside")).collect()] == ["b"]
