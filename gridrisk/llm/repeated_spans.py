@@ -32,7 +32,7 @@ GRAM = 96
 #: Bytes of text whose transform a task builds at a time.
 BLOCK_BYTES = 1 << 16
 #: Different stretches of an anchor that one task compares.
-MOST_TOGETHER = 1000
+MOST_TOGETHER = 200
 BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 RUNS = "array<struct<first: long, last: long>>"
 
