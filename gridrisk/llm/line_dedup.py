@@ -6,6 +6,7 @@ place.  So every line files its own segments, and looks up those substrings that
 could be a segment of a line of its length or slightly less.  Lines that meet are
 verified by a bit-parallel edit distance that follows a narrow band around the
 diagonal.  Linked lines form classes, and the first line of each class stays.
+Short lines are classed by equality alone.
 """
 
 from __future__ import annotations
@@ -98,20 +99,23 @@ def without_repeated_lines(
     """``doc_id, n_lines, n_removed, line_classes, text``: documents without lines that occur before.
 
     Of each class of lines the first stays, by document id and place.  ``line_classes``
-    names the class of each line; a line of fewer than ``min_chars`` characters
-    belongs to none (null) and always stays, since a few edits turn any short line
-    into any other.  A null text has no lines and stays null.  Documents that share
-    an id and rows without id are told apart by an order that Spark chooses.
+    names the class of each line.  A line of fewer than ``min_chars`` characters is
+    in one class with its exact copies only, since a few edits turn any short line
+    into any other; a short line of white space lays out the text, belongs to no
+    class (null) and always stays.  A null text has no lines and stays null.
+    Documents that share an id and rows without id are told apart by an order that
+    Spark chooses.
     """
     texts = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("row", F.monotonically_increasing_id()), "line_texts")
     every = texts.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    long = every.where(F.length("line") >= min_chars)
+    long = F.length("line") >= min_chars
+    told = every.where(long | F.col("line").rlike(r"(?U)\S"))
     digest = F.sha2("line", 256)
-    different = long.groupBy(digest.alias("digest")).agg(F.first("line").alias("line"))
+    different = told.groupBy(digest.alias("digest")).agg(F.first("line").alias("line"))
     different = stored(different.withColumn("node", F.monotonically_increasing_id()), "different_lines")
-    linked = connected_components(line_links(different.select("node", "line"), max_edits))
+    linked = connected_components(line_links(different.where(long).select("node", "line"), max_edits))
     classes = different.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("class"))
-    placed = stored(long.select("doc_id", "row", "place", digest.alias("digest")).join(classes, "digest").drop("digest"), "placed_lines")
+    placed = stored(told.select("doc_id", "row", "place", digest.alias("digest")).join(classes, "digest").drop("digest"), "placed_lines")
     first = placed.groupBy("class").agg(F.min(F.struct("doc_id", "row", "place")).alias("first"))
     decided = placed.join(first, "class").select(
         "row", F.struct("place", "class", (F.struct("doc_id", "row", "place") != F.col("first")).alias("repeated")).alias("at")

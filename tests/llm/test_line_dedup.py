@@ -39,10 +39,10 @@ def test_the_first_line_of_each_class_stays(documents, odd_texts):
     base = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(20, 60))) for _ in range(12)]
     texts = [None, "", "short\nshort", *odd_texts]
     texts += ["\n".join([*(changed(rng, rng.choice(base), rng.randrange(3)) for _ in range(4)), "own"]) for _ in range(30)]
-    lines = [(d, k, line) for d, t in enumerate(texts) if t is not None for k, line in enumerate(t.split("\n")) if len(line) >= 20]
+    lines = [(d, k, line) for d, t in enumerate(texts) if t is not None for k, line in enumerate(t.split("\n")) if len(line) >= 20 or line.strip()]
     first = {x[:2]: x[:2] for x in lines}
     moved = True
-    near = [(a[:2], b[:2]) for a in lines for b in lines if a < b and abs(len(a[2]) - len(b[2])) <= 2 and (a[2] == b[2] or len(a[2]) < 99 and distance(a[2], b[2]) <= 2)]
+    near = [(a[:2], b[:2]) for a in lines for b in lines if a < b and abs(len(a[2]) - len(b[2])) <= 2 and (a[2] == b[2] or 20 <= min(len(a[2]), len(b[2])) < 99 and distance(a[2], b[2]) <= 2)]
     while moved:
         moved = False
         for a, b in near:
@@ -58,3 +58,10 @@ def test_the_first_line_of_each_class_stays(documents, odd_texts):
         assert rows[d].text == "\n".join(kept) and rows[d].n_removed == t.count("\n") + 1 - len(kept)
         assert len(rows[d].line_classes) == rows[d].n_lines
     assert without_repeated_lines(documents(["a"]).limit(0)).count() == 0
+
+
+def test_short_lines_are_removed_only_if_they_are_equal(documents):
+    rows = {r.doc_id: r for r in without_repeated_lines(documents(["Yes.\n\nNo.\n \nYes.", "Yes!\n\nNo.\n\u00a0\nyes."])).collect()}
+    assert rows[0].text == "Yes.\n\nNo.\n " and rows[0].n_removed == 1
+    assert rows[1].text == "Yes!\n\n\u00a0\nyes." and rows[1].n_removed == 1
+    assert rows[0].line_classes[0] == rows[0].line_classes[4] and rows[0].line_classes[1] is None
