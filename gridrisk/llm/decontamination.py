@@ -5,8 +5,10 @@ items are TF-IDF vectors over the benchmark's words.  A randomised singular valu
 decomposition of all passages, computed in one pass over the cluster, gives a
 space of few dimensions in which they are compared: a passage is a candidate for
 an item if their cosine is high enough and it carries enough of the item's weight.
-Candidates are then checked word by word: the longest common subsequence must hold
-most of the item's weight, and also most of its answer's.
+No passage carries enough of a long item, so such items are searched for in parts
+of a passage's size.  Candidates are then checked word by word against the whole
+item: the longest common subsequence must hold most of the item's weight, and also
+most of its answer's.
 """
 
 from __future__ import annotations
@@ -62,6 +64,11 @@ def read_items(benchmark: DataFrame, id_col: str, text_col: str, answer_col: str
     return Items([rows[k][0] for k in kept], [cut[0][k] for k in kept], [cut[1][k] for k in kept], vocabulary)
 
 
+def parts_of(item: np.ndarray) -> list[np.ndarray]:
+    """An item's words in runs of a passage's size that overlap by half; a short item is one run."""
+    return [item[k : k + 2 * HALF] for k in range(0, max(1, len(item) - HALF), HALF)]
+
+
 def passages(ids: np.ndarray, edges: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Telling words of documents by half passage: words, their halves, each half's document, and its first word."""
     halves = np.maximum(1, -(-np.diff(edges) // HALF))
@@ -177,7 +184,7 @@ def contaminated(
     ``common`` and ``answer`` are the shares of the item's and its answer's weight
     found in order in the document.  Without ``answer_col``, an item's last sentence
     is its answer.  Null and empty texts match nothing, on either side; a pair is
-    reported once, with its best passage, for every time its document's row occurs.
+    reported once, with its best match, for every time its document's row occurs.
     """
     items = read_items(benchmark, item_id_col, item_text_col, answer_col)
     vocabulary, size = items.vocabulary, len(items.vocabulary)
@@ -189,19 +196,21 @@ def contaminated(
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     words = stored(texts.mapInArrow(encode, "doc_id long, words binary"), "benchmark_words")
-    idf, telling, basis = latent_space(words, size, items.words, dimensions, max_share) if size else (np.empty(0), np.zeros(1, bool), np.empty((0, 0)))
+    cut = [parts_of(w) for w in items.words]
+    parts, item_of = [p for own in cut for p in own], np.repeat(np.arange(len(cut)), [len(own) for own in cut])
+    idf, telling, basis = latent_space(words, size, parts, dimensions, max_share) if size else (np.empty(0), np.zeros(1, bool), np.empty((0, 0)))
     places = idf[:, None] * basis
-    targets = np.array([places[w].sum(axis=0) for w in items.words]).reshape(len(items.ids), basis.shape[1])
+    targets = np.array([places[w].sum(axis=0) for w in parts]).reshape(len(parts), basis.shape[1])
     lengths = np.sqrt((targets**2).sum(axis=1)) + 1e-9
     weight = idf.astype(float) + 1e-3
-    needed = max(1, min((-(-2 * int(telling[np.unique(w)].sum()) // 5) for w in items.words), default=1))
+    needed = max(1, min((-(-2 * int(telling[np.unique(w)].sum()) // 5) for w in parts), default=1))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, ids, edges in batches_of(batches):
             if not len(ids) or not len(items.ids):
                 continue
             known, half, doc, start = passages(ids, edges, telling)
-            # Passages with fewer telling words than any item needs are left out early.
+            # Passages with fewer telling words than any part needs are left out early.
             begin, end = np.searchsorted(half, np.arange(len(doc))), np.searchsorted(half, np.arange(len(doc)) + 1)
             end[:-1] = np.where(doc[1:] == doc[:-1], end[1:], end[:-1])
             rich = np.flatnonzero(end - begin >= needed)
@@ -212,17 +221,24 @@ def contaminated(
             doc, start = doc[rich], start[rich]
             products = vectors @ (targets / lengths[:, None]).T
             norms = np.sqrt((vectors**2).sum(axis=1)) + 1e-9
-            at, item = np.nonzero((products > min_carried * lengths) & (products > min_cosine * norms[:, None]))
+            at, part = np.nonzero((products > min_carried * lengths) & (products > min_cosine * norms[:, None]))
             found: dict = {}
-            for p, k in zip(at.tolist(), item.tolist()):
+            reached: dict = {}
+            for p, j in zip(at.tolist(), part.tolist()):
+                k = int(item_of[j])
                 first, last, margin = edges[doc[p]], edges[doc[p] + 1], len(items.words[k])
                 begin = first + start[p]
-                near = ids[max(first, begin - margin) : min(last, begin + 2 * HALF + margin)]
+                # The parts of one copy are found side by side; one look takes in all that begin within an item's length.
+                if begin <= reached.get((doc[p], k), -1):
+                    continue
+                ahead = margin if margin > 2 * HALF else 0
+                reached[doc[p], k] = begin + ahead
+                near = ids[max(first, begin - margin) : min(last, begin + ahead + 2 * HALF + margin)]
                 common = common_weight(items.words[k], near, weight)
                 if common >= min_common and common > found.get((doc[p], k), (0, 0))[1]:
                     answer = common_weight(items.answers[k], near, weight) if len(items.answers[k]) else 1.0
                     if answer >= min_answer:
-                        found[doc[p], k] = (float(products[p, k] / norms[p]), common, answer)
+                        found[doc[p], k] = (float(products[p, j] / norms[p]), common, answer)
             rows = [batch["doc_id"].take(pa.array([d for d, _ in found], pa.int64())), pa.array([items.ids[k] for _, k in found], pa.int64())]
             yield pa.RecordBatch.from_arrays([*rows, *(pa.array([f[j] for f in found.values()], pa.float64()) for j in range(3))],
                                              names=["doc_id", "item_id", "cosine", "common", "answer"])

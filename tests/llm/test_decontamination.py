@@ -43,6 +43,26 @@ def test_reworded_items_in_long_documents(spark, documents, benchmark, sf001, od
     assert not any(d < len(odd_texts) for d, _ in got)
 
 
+def test_long_items_are_found_whole_and_reworded(spark, documents, benchmark, sf001):
+    filler = [w for r in spark.read.parquet(f"{sf001}/documents.parquet").limit(40).collect() for w in (r.text or "").split()]
+    short = [r.text.split() for r in benchmark.orderBy("item_id").collect()]
+    # Made-up long items: four to eight neighbouring items joined.
+    items = [[w for t in short[k : k + n] for w in t] for n in (4, 6, 8) for k in range(0, len(short) - n + 1, n)]
+    assert min(map(len, items)) > 64
+    texts, want = [], set()
+    for k, item in enumerate(items):
+        # Made-up rewording: every tenth word is replaced.
+        for form in (item, ["changed" if n % 10 == 3 else w for n, w in enumerate(item)]):
+            want.add((len(texts), k))
+            texts.append(" ".join(filler[k * 50 : k * 50 + 217] + form + filler[k * 70 : k * 70 + 400]))
+        # A made-up text with only the item's first half doesn't hold the item.
+        texts.append(" ".join(filler[k * 50 : k * 50 + 217] + item[: len(item) // 2] + filler[k * 70 : k * 70 + 400]))
+    rows = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in contaminated(documents(texts), rows).collect()}
+    assert want <= got
+    assert not any(d % 3 == 2 and d // 3 == k for d, k in got)
+
+
 def test_empty_tables(documents, benchmark):
     assert contaminated(documents(["a"]).limit(0), benchmark).count() == 0
     assert contaminated(documents(["a b c", None]), benchmark.limit(0)).count() == 0
