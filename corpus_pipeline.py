@@ -25,22 +25,33 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where(~F.col("lang_rejected")).select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number for each row, ``pipeline_row``, since ids may be missing or repeat."""
+    return stored(docs.withColumn("pipeline_row", F.monotonically_increasing_id()), "numbered_documents")
+
+
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each text: the one with the largest id."""
+    rows = numbered(docs)
+    found = exact_duplicates(rows.select(F.struct("doc_id", "pipeline_row").alias("row"), "text"), id_col="row")
+    kept = found.where("kept").select("doc_id.pipeline_row")
+    return rows.join(kept, "pipeline_row", "left_semi").select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    kept = near_duplicates(docs, words_each=3, radius=3).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, words_each=3, radius=3, id_col="pipeline_row").select(F.col("doc_id").alias("pipeline_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "pipeline_row")
+    first = rows.select("pipeline_row", "doc_id").join(groups, "pipeline_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.pipeline_row"), "pipeline_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
-    leaked = contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    leaked = contaminated(rows, read_table(spark, sf_dir, "benchmark"), id_col="pipeline_row").select(F.col("doc_id").alias("pipeline_row"))
+    return rows.join(leaked, "pipeline_row", "left_anti").select(*docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
