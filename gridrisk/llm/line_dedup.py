@@ -22,6 +22,10 @@ from gridrisk.llm.components import connected_components
 from gridrisk.llm.storage import stored
 
 
+#: Lines that one task compares with each other at most, about, times two.
+CHUNK = 1000
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether ``a`` becomes ``b`` by at most ``edits`` insertions, deletions and replacements.
 
@@ -63,8 +67,12 @@ def segment_keys(line: str, edits: int) -> set[int]:
     return found
 
 
-def line_links(lines: DataFrame, edits: int) -> DataFrame:
-    """Links ``a, b`` that join all different lines (``node, line``) within the edit distance, directly or in steps."""
+def meeting_lines(lines: DataFrame, edits: int, chunk: int = CHUNK) -> DataFrame:
+    """``bucket, node, line``: lines (``node, line``) that share a segment key meet in a bucket.
+
+    The lines of a frequent key are dealt into chunks, and each two chunks meet in a
+    bucket of their own, so that no pair is lost and no bucket grows with the table.
+    """
 
     def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,13 +81,25 @@ def line_links(lines: DataFrame, edits: int) -> DataFrame:
                 keys = [list(segment_keys(line, edits)) for line in part["line"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([part["node"], pa.array(keys, pa.list_(pa.int64()))], names=["node", "keys"])
 
+    filed = stored(lines.mapInArrow(file, "node long, keys array<long>").select("node", F.explode("keys").alias("key")), "segments")
+    n = F.col("count")
+    chunks = F.when(n > 2 * chunk, F.ceil(n / chunk)).otherwise(1).cast("int")
+    shared = filed.groupBy("key").count().where(n > 1).select("key", chunks.alias("chunks"))
+    own = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: F.xxhash64("key", F.least(own, k), F.greatest(own, k)))
+    return filed.join(shared, "key").select("node", F.explode(meets).alias("bucket")).join(lines, "node").select("bucket", "node", "line")
+
+
+def line_links(lines: DataFrame, edits: int) -> DataFrame:
+    """Links ``a, b`` that join all different lines (``node, line``) within the edit distance, directly or in steps."""
+
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, classes = None, []
+        bucket, classes = None, []
         for batch in batches:
             links = []
-            for row_key, node, line in zip(*(batch[c].to_pylist() for c in ("key", "node", "line"))):
-                if row_key != key:
-                    key, classes = row_key, []
+            for row_bucket, node, line in zip(*(batch[c].to_pylist() for c in ("bucket", "node", "line"))):
+                if row_bucket != bucket:
+                    bucket, classes = row_bucket, []
                 # One link joins a whole class; classes that the line links become one.
                 near = [(own, hit[0]) for own in classes if (hit := next((x for x in own if within_edits(x[1], line, edits)), None))]
                 links += [(hit, node) for _, hit in near]
@@ -87,10 +107,8 @@ def line_links(lines: DataFrame, edits: int) -> DataFrame:
                 classes = [own for own in classes if not any(own is n for n, _ in near)] + [[*merged, (node, line)]]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    filed = stored(lines.mapInArrow(file, "node long, keys array<long>").select("node", F.explode("keys").alias("key")), "segments")
-    shared = filed.groupBy("key").count().where("count > 1").select("key")
-    met = filed.join(shared, "key").join(lines, "node")
-    return met.repartition("key").sortWithinPartitions("key", "node").select("key", "node", "line").mapInArrow(verify, "a long, b long")
+    met = meeting_lines(lines, edits).repartition("bucket").sortWithinPartitions("bucket", "node")
+    return met.mapInArrow(verify, "a long, b long")
 
 
 def without_repeated_lines(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from gridrisk.llm.line_dedup import segment_keys, within_edits, without_repeated_lines
+from gridrisk.llm.line_dedup import meeting_lines, segment_keys, within_edits, without_repeated_lines
 
 
 def distance(a: str, b: str) -> int:
@@ -65,3 +65,13 @@ def test_short_lines_are_removed_only_if_they_are_equal(documents):
     assert rows[0].text == "Yes.\n\nNo.\n " and rows[0].n_removed == 1
     assert rows[1].text == "Yes!\n\n\u00a0\nyes." and rows[1].n_removed == 1
     assert rows[0].line_classes[0] == rows[0].line_classes[4] and rows[0].line_classes[1] is None
+
+
+def test_lines_of_a_frequent_opening_meet_in_small_buckets(spark):
+    rng = random.Random(7)
+    lines = [(k, "the same opening phrase " * 2 + "".join(rng.choice("abcdefgh") for _ in range(60))) for k in range(200)]
+    buckets: dict = {}
+    for r in meeting_lines(spark.createDataFrame(lines, "node long, line string"), 2, chunk=20).collect():
+        buckets.setdefault(r.bucket, set()).add(r.node)
+    assert max(map(len, buckets.values())) < 100
+    assert {(a, b) for own in buckets.values() for a in own for b in own} == {(a, b) for a in range(200) for b in range(200)}
