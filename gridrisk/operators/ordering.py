@@ -2,14 +2,14 @@
 
 A window with no partition (or one partitioned by a two-valued label) would
 pull every row into one task.  ``ordered_positions`` instead range-partitions
-the rows by the order key, counts each range, turns the counts into offsets on
-that small table, and numbers rows inside each range.  Every task sorts only
-its own range.
+the rows by the order key, sorts each range, and adds up the ranges' sizes on a
+table with one row for each.  Every task sorts only its own range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,32 +22,30 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
 
 
 def ordered_positions(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
-                      name: str = "position", ranges: int | None = None) -> DataFrame:
+                      name: str = "position") -> DataFrame:
     """Add ``name``: the 0-based position of each row within its group.
 
     ``order_by`` must order the rows of a group totally (ties get an arbitrary
     but gapless numbering).  Groups and order keys may be skewed: a hot group
-    spans many ranges and each range is numbered by its own task.
+    spans many ranges, whose number follows the input's size.  The rows are
+    sorted and stored once, so pass only keys and what has to stay with them.
     """
-    spark = df.sparkSession
-    n = ranges or max(spark.sparkContext.defaultParallelism * 2, 8)
-    keys = [*group_by, *order_by]
-    ranged = df.repartitionByRange(n, *_cols(keys)).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
-    counts = ranged.groupBy(*group_by, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_range", *group_by).orderBy(*_cols(order_by))
-    numbered = ranged.withColumn("_local", F.row_number().over(inside) - 1)
-    join_keys = [*group_by, "_range"]
-    small = sized_broadcast(offsets.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(join_keys)], "_offset"))
-    cond = None
-    for i, k in enumerate(join_keys):
-        term = F.col(k).eqNullSafe(F.col(f"_k{i}"))
-        cond = term if cond is None else cond & term
-    out = numbered.join(small, cond).select(
-        *df.columns, (F.col("_local") + F.col("_offset")).cast("long").alias(name))
-    return out
+    keys = _cols([*group_by, *order_by])
+    # Spark's increasing id holds the range in its upper bits and the row's place in the lower 33.
+    ranged = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                         .withColumn("_at", F.monotonically_increasing_id()))
+    which, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    sizes = ranged.groupBy(which.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range.
+    offsets = F.broadcast(sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    numbered = ranged.withColumn("_range", which).join(offsets, "_range").select(
+        *df.columns, (place + F.col("_offset")).alias(name))
+    if not group_by:
+        return numbered
+    starts = numbered.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(group_by)]).agg(F.min(name).alias("_start"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(group_by)])
+    return numbered.join(sized_broadcast(starts), same).select(*df.columns, (F.col(name) - F.col("_start")).alias(name))
 
 
 def running_totals(df: DataFrame, column: str, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row bound under which a derived table is shipped to every task instead of
-# being shuffled.  Tables are counted before they are broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Size under which a derived table is shipped to every task instead of being
+# shuffled.  Tables are measured before they are broadcast.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -89,15 +89,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def measured_bytes(df: DataFrame) -> int:
+    """About how much memory the rows take: eight bytes a value, and what texts, binaries and arrays hold."""
+    sizes = [F.count(F.lit(1)) * (16 + 8 * len(df.columns))]
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(F.sum(F.octet_length(F.col(f"`{name}`"))))
+        elif kind.startswith("array"):
+            sizes.append(8 * F.sum(F.size(F.col(f"`{name}`"))))
+    return int(df.select(sum((F.coalesce(s, F.lit(0)) for s in sizes), F.lit(0))).first()[0])
+
+
+def sized_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Materialise a derived table and mark it for broadcast if it is small.
 
     The table is checkpointed to the shared folder (cutting its lineage, so a
-    lost executor does not recompute the upstream scan) and counted.  Above
-    ``max_rows`` it is returned unmarked and joins fall back to a shuffle.
+    lost executor does not recompute the upstream scan) and measured.  Above
+    ``max_bytes`` it is returned unmarked and joins fall back to a shuffle.
     """
     stored = materialize(df)
-    if stored.count() <= max_rows:
+    if measured_bytes(stored) <= max_bytes:
         return F.broadcast(stored)
     return stored
 
