@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.llm import (
-    decontamination, exact_dedup, language_id, line_dedup, packing, repeated_spans, simhash, token_counts, token_files, toxicity,
+    collocations, decontamination, exact_dedup, language_id, line_dedup, packing, repeated_spans, simhash, token_counts, token_files, toxicity,
+    url_rules,
 )
 from gridrisk.session import fresh_path, read_table
 
@@ -103,3 +104,18 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that occur before, up to two edits."""
     return line_dedup.without_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language of the documents."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+#: Sites to leave out or let in: host with all subdomains, beginning of the path, verdict.
+SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that decides."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridrisk.session import fresh_path
+from gridrisk.session import fresh_path, remove_path
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -15,4 +15,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_path(df.sparkSession, "llm", name)
     df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``stored`` has written, once nothing reads it any more."""
+    remove_path(table.sparkSession, table.stored_at)
