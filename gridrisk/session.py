@@ -91,7 +91,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def measured_bytes(df: DataFrame) -> int:
     """About how much memory the rows take: eight bytes a value, and what texts, binaries and arrays hold."""
-    sizes = [F.count(F.lit(1)) * (16 + 8 * len(df.columns))]
+    values = sum(max(1, kind.count(":")) for _, kind in df.dtypes)
+    sizes = [F.count(F.lit(1)) * (16 + 8 * values)]
     for name, kind in df.dtypes:
         if kind in ("string", "binary"):
             sizes.append(F.sum(F.octet_length(F.col(f"`{name}`"))))
