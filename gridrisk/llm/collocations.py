@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -127,39 +126,42 @@ def relations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarr
 
 
 def longer_occurrences(occurrences: DataFrame, frequent: Callable) -> DataFrame:
-    """Where frequent phrases of one more word occur."""
+    """Where frequent phrases of one more word occur, and the phrases that each ``kind`` of them begins and ends with."""
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, *relation in relations(batches):
             places, left, right = neighbours(*relation)
             phrases = joined(left, right)
-            keep = frequent(phrases)
-            yield occurrence_row(lang, places[keep], phrases[keep])
+            keep = np.flatnonzero(frequent(phrases))
+            kinds, at = np.unique(phrases[keep], return_index=True)
+            parts = pa.StructArray.from_arrays([pa.array(x) for x in (kinds, left[keep][at], right[keep][at])], ["phrase", "first", "last"])
+            row = occurrence_row(lang, places[keep], phrases[keep])
+            yield row.append_column("kinds", pa.ListArray.from_arrays(pa.array([0, len(kinds)], pa.int32()), parts))
 
-    return occurrences.mapInArrow(extend, OCCURRENCES)
+    return occurrences.mapInArrow(extend, f"{OCCURRENCES}, kinds array<struct<phrase: long, first: long, last: long>>")
 
 
 def longer_counts(occurrences: DataFrame, min_count: int) -> DataFrame:
-    """``lang, first, last, phrase, a``: frequent phrases of one more word, by the phrases they begin and end with."""
+    """``lang, phrase, a``: frequent phrases of one more word."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, *relation in relations(batches):
             _, left, right = neighbours(*relation)
-            _, at, n = np.unique(joined(left, right), return_index=True, return_counts=True)
-            columns = [pa.array([lang] * len(n), pa.string()), pa.array(left[at]), pa.array(right[at]), pa.array(n.astype(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "first", "last", "n"])
+            phrases, n = np.unique(joined(left, right), return_counts=True)
+            columns = [pa.array([lang] * len(n), pa.string()), pa.array(phrases), pa.array(n.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
 
-    counted = occurrences.mapInArrow(count, "lang string, first long, last long, n long").groupBy("lang", "first", "last").agg(F.sum("n").alias("a"))
-    number = F.pandas_udf(lambda a, b: pd.Series(joined(a.to_numpy(), b.to_numpy())), "long")
-    return counted.where(F.col("a") >= min_count).withColumn("phrase", number("first", "last"))
+    counted = occurrences.mapInArrow(count, "lang string, phrase long, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+    return counted.where(F.col("a") >= min_count)
 
 
-def with_parts(counted: DataFrame, shorter: DataFrame) -> DataFrame:
+def with_parts(counted: DataFrame, longer: DataFrame, shorter: DataFrame) -> DataFrame:
     """Add to frequent phrases their text and how often each of their beginnings and ends occurs, from the shorter ones."""
+    kinds = longer.select("lang", F.explode("kinds").alias("kind")).select("lang", "kind.*").distinct()
     parts = shorter.select("lang", "phrase", "text", "begins", "ends")
     first = parts.select("lang", F.col("phrase").alias("first"), F.col("text").alias("start"), "begins")
     last = parts.select("lang", F.col("phrase").alias("last"), F.substring_index("text", " ", -1).alias("word"), "ends")
-    return counted.join(first, ["lang", "first"]).join(last, ["lang", "last"]).select(
+    return counted.join(kinds, ["lang", "phrase"]).join(first, ["lang", "first"]).join(last, ["lang", "last"]).select(
         "lang", "first", "last", "phrase", F.concat_ws(" ", "start", "word").alias("text"), "a",
         F.concat("begins", F.array("a")).alias("begins"), F.concat("ends", F.array("a")).alias("ends"))
 
@@ -199,12 +201,12 @@ def collocations(
     words = vocabulary.where(F.col("n") >= min_count).select("lang", F.xxhash64("word").alias("phrase"), F.col("word").alias("text"), F.col("n").alias("a"))
     levels = [words.withColumn("begins", F.array("a")).withColumn("ends", F.array("a"))]
     occurrences = stored(word_occurrences(docs, phrase_filter(words, most_bits)), "occurrences")
-    for size in range(2, max_words + 1):
-        levels.append(stored(with_parts(longer_counts(occurrences, min_count), levels[-1]), "phrases"))
-        if size < max_words:
-            longer = stored(longer_occurrences(occurrences, phrase_filter(levels[-1], most_bits)), "occurrences")
-            discard(occurrences)
-            occurrences = longer
+    for _ in range(2, max_words + 1):
+        counted = stored(longer_counts(occurrences, min_count), "phrase_counts")
+        longer = stored(longer_occurrences(occurrences, phrase_filter(counted, most_bits)), "occurrences")
+        discard(occurrences)
+        levels.append(stored(with_parts(counted, longer, levels[-1]), "phrases"))
+        occurrences = longer
     discard(occurrences)
 
     scored = []
