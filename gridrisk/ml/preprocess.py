@@ -6,10 +6,10 @@ encoded with one slot per category in code point order, an unseen value
 encoding as all zeros.  Columns with no value at fit time are dropped.
 
 Fitting is distributed: medians come from a cluster-wide sort, modes and
-category lists from grouped counts.  Only the fitted statistics reach the
-driver, where they are frozen as literals into an ``SQLTransformer`` and a
-``StringIndexerModel``.  The resulting ``PipelineModel`` holds only built-in
-stages, so it saves, reloads and scores streams like any MLlib model.
+categories from grouped counts.  Each category's slot stays in a table, which rows
+are joined with, so columns with very many different texts never pass through the
+driver.  The other statistics, a few for each column, are frozen as literals into
+built-in pipeline stages.
 """
 
 from __future__ import annotations
@@ -18,13 +18,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.operators.cases import is_numeric
 from gridrisk.operators.ordering import ordered_positions
 from gridrisk.operators.profile import approx_medians, exact_medians
+from gridrisk.session import DEFAULT_BROADCAST_BYTES, materialize, measured_bytes
 
 FEATURES_COL = "features"
 
@@ -114,6 +115,28 @@ def fit_categories(df: DataFrame, modes: dict[str, str]) -> DataFrame:
     return ranked.select("column_name", "category", F.col("slot").cast("int"))
 
 
+@dataclass
+class CategorySlots:
+    """The one-hot slots of the categorical columns, in vector order."""
+
+    #: column_name, category, slot
+    table: DataFrame
+    #: What a missing value of each column counts as.
+    modes: dict[str, str]
+    #: How many slots each column has.
+    sizes: dict[str, int]
+
+    def index(self, rows: DataFrame) -> DataFrame:
+        """Add each column's imputed text ``__cat_i`` and its slot ``__code_i``; an unseen text gets the number behind the last."""
+        small = bool(self.sizes) and measured_bytes(self.table) <= DEFAULT_BROADCAST_BYTES
+        for i, (c, mode) in enumerate(self.modes.items()):
+            slots = self.table.where(F.col("column_name") == c).select(F.col("category").alias(_cat_col(i)), F.col("slot").alias("__slot"))
+            filled = rows.withColumn(_cat_col(i), F.coalesce(F.col(_quote(c)).cast("string"), F.lit(mode)))
+            joined = filled.join(F.broadcast(slots) if small else slots, _cat_col(i), "left")
+            rows = joined.withColumn(_code_col(i), F.coalesce("__slot", F.lit(self.sizes[c])).cast("double")).drop("__slot")
+        return rows
+
+
 @dataclass
 class FittedPreprocessing:
     """Statistics of a fitted preprocessing, in vector order."""
@@ -123,24 +146,9 @@ class FittedPreprocessing:
     medians: dict[str, float]
     means: dict[str, float]
     scales: dict[str, float]
-    modes: dict[str, str]
-    categories: dict[str, list[str]] = field(default_factory=dict)
+    slots: CategorySlots
     dropped: list[str] = field(default_factory=list)
 
-    def slot_names(self) -> list[str]:
-        """Name of every vector slot: numeric columns, then column=category slots."""
-        names = list(self.numeric)
-        for c in self.categorical:
-            names += [f"{c}={v}" for v in self.categories[c]]
-        return names
-
-    def slot_sources(self) -> list[str]:
-        """Raw column behind every vector slot."""
-        out = list(self.numeric)
-        for c in self.categorical:
-            out += [c] * len(self.categories[c])
-        return out
-
 
 def fit_preprocessing(df: DataFrame, feature_columns: Sequence[str], approximate_medians: bool = False
                       ) -> FittedPreprocessing:
@@ -148,17 +156,16 @@ def fit_preprocessing(df: DataFrame, feature_columns: Sequence[str], approximate
     numeric, categorical = split_roles(df, feature_columns)
     medians = {r["column_name"]: r["median"] for r in fit_medians(df, numeric, approximate_medians).collect()}
     scaling = {r["column_name"]: (r["mean"], r["scale"]) for r in fit_scaling(df, medians).collect()}
-    modes = {r["column_name"]: r["mode"] for r in fit_modes(df, categorical).collect()}
-    cats: dict[str, list[str]] = {c: [] for c in modes}
-    for r in fit_categories(df, modes).orderBy("column_name", "slot").collect():
-        cats[r["column_name"]].append(r["category"])
+    found = {r["column_name"]: r["mode"] for r in fit_modes(df, categorical).collect()}
+    modes = {c: found[c] for c in categorical if c in found}
+    table = materialize(fit_categories(df, modes))
+    sizes = {r["column_name"]: r["count"] for r in table.groupBy("column_name").count().collect()}
     kept_numeric = [c for c in numeric if c in medians]
-    kept_categorical = [c for c in categorical if c in modes]
-    dropped = [c for c in feature_columns if c not in kept_numeric and c not in kept_categorical]
+    dropped = [c for c in feature_columns if c not in kept_numeric and c not in modes]
     return FittedPreprocessing(
-        numeric=kept_numeric, categorical=kept_categorical, medians=medians,
+        numeric=kept_numeric, categorical=list(modes), medians=medians,
         means={c: scaling[c][0] for c in kept_numeric}, scales={c: scaling[c][1] for c in kept_numeric},
-        modes=modes, categories=cats, dropped=dropped)
+        slots=CategorySlots(table, modes, sizes), dropped=dropped)
 
 
 def _num_col(i: int) -> str:
@@ -169,79 +176,54 @@ def _cat_col(i: int) -> str:
     return f"__cat_{i}"
 
 
+def _code_col(i: int) -> str:
+    return f"__code_{i}"
+
+
+def _scaled(fit: FittedPreprocessing, c: str) -> str:
+    value = f"CAST({_quote(c)} AS DOUBLE)"
+    clean = f"CASE WHEN isnan({value}) THEN NULL ELSE {value} END"
+    return (f"(coalesce({clean}, {_double_literal(fit.medians[c])}) - {_double_literal(fit.means[c])})"
+            f" / {_double_literal(fit.scales[c])}")
+
+
 def preprocessing_stages(fit: FittedPreprocessing, output_col: str = FEATURES_COL) -> list:
-    """Built-in pipeline stages that apply ``fit`` and assemble ``output_col``."""
-    exprs = []
-    for i, c in enumerate(fit.numeric):
-        value = f"CAST({_quote(c)} AS DOUBLE)"
-        clean = f"CASE WHEN isnan({value}) THEN NULL ELSE {value} END"
-        exprs.append(f"(coalesce({clean}, {_double_literal(fit.medians[c])}) - {_double_literal(fit.means[c])})"
-                     f" / {_double_literal(fit.scales[c])} AS {_num_col(i)}")
-    for i, c in enumerate(fit.categorical):
-        exprs.append(f"coalesce(CAST({_quote(c)} AS STRING), {_sql_literal(fit.modes[c])}) AS {_cat_col(i)}")
+    """Built-in stages that assemble ``output_col`` from rows whose categories are indexed."""
+    exprs = [f"{_scaled(fit, c)} AS {_num_col(i)}" for i, c in enumerate(fit.numeric)]
     stages: list = [SQLTransformer(statement="SELECT *" + "".join(", " + e for e in exprs) + " FROM __THIS__")]
     assembled = [_num_col(i) for i in range(len(fit.numeric))]
     if fit.categorical:
-        idx = [f"__idx_{i}" for i in range(len(fit.categorical))]
         ohe = [f"__ohe_{i}" for i in range(len(fit.categorical))]
-        stages.append(StringIndexerModel.from_arrays_of_labels(
-            [fit.categories[c] for c in fit.categorical], inputCols=[_cat_col(i) for i in range(len(fit.categorical))],
-            outputCols=idx, handleInvalid="keep"))
-        # Plain copies of the indices (without the indexer's label metadata), so the encoder
-        # sizes each column from the fitted categories seen in the data.
-        plain = [f"__code_{i}" for i in range(len(fit.categorical))]
-        stages.append(SQLTransformer(statement="SELECT *" + "".join(
-            f", {a} + 0.0 AS {b}" for a, b in zip(idx, plain)) + " FROM __THIS__"))
-        # An unseen value gets the indexer's extra index, which the encoder treats as invalid,
-        # puts in one extra last slot and drops: it encodes as all zeros.
-        stages.append(OneHotEncoder(inputCols=plain, outputCols=ohe, dropLast=True, handleInvalid="keep"))
+        # The encoder treats an unseen text's number as invalid, puts it in one extra last slot
+        # and drops that: it encodes as all zeros.
+        stages.append(OneHotEncoder(inputCols=[_code_col(i) for i in range(len(fit.categorical))], outputCols=ohe,
+                                    dropLast=True, handleInvalid="keep"))
         assembled += ohe
     stages.append(VectorAssembler(inputCols=assembled, outputCol=output_col, handleInvalid="error"))
     return stages
 
 
 def fit_pipeline(df: DataFrame, fit: FittedPreprocessing, estimator=None) -> PipelineModel:
-    """Fit the preprocessing stages (and ``estimator``, if given) as one model."""
+    """Fit the preprocessing stages (and ``estimator``, if given) as one model for rows with indexed categories."""
     stages = preprocessing_stages(fit)
     if estimator is not None:
         stages.append(estimator)
-    return Pipeline(stages=stages).fit(df)
+    return Pipeline(stages=stages).fit(fit.slots.index(df))
 
 
-def long_features(df: DataFrame, fit: FittedPreprocessing, categories: DataFrame, id_col: str = "report_id"
-                  ) -> DataFrame:
+def long_features(df: DataFrame, fit: FittedPreprocessing, id_col: str = "report_id") -> DataFrame:
     """(id, feature_index, feature, value) for every slot of the vector that is not 0.
 
     Computed straight from the rows, without materialising wide vectors: one
     row per numeric column with its scaled value, and one row per categorical
-    column for the slot of its imputed value (``categories`` is the fitted
-    (column_name, category, slot) table).  Unseen values give no row.
+    column for the slot of its imputed value.  Unseen values give no row.
     """
-    rows = []
-    if fit.numeric:
-        parts = []
-        for i, c in enumerate(fit.numeric):
-            value = f"CAST({_quote(c)} AS DOUBLE)"
-            clean = f"CASE WHEN isnan({value}) THEN NULL ELSE {value} END"
-            scaled = (f"(coalesce({clean}, {_double_literal(fit.medians[c])}) - {_double_literal(fit.means[c])})"
-                      f" / {_double_literal(fit.scales[c])}")
-            parts.append(f"{i}, {_sql_literal(c)}, {scaled}")
-        rows.append(df.selectExpr(_quote(id_col), f"stack({len(parts)}, {', '.join(parts)}) AS (feature_index, feature, value)"))
-    if fit.categorical:
-        offsets, start = {}, len(fit.numeric)
-        for c in fit.categorical:
-            offsets[c] = start
-            start += len(fit.categories[c])
-        parts = ", ".join(
-            f"{_sql_literal(c)}, {offsets[c]}, coalesce(CAST({_quote(c)} AS STRING), {_sql_literal(fit.modes[c])})"
-            for c in fit.categorical)
-        values = df.selectExpr(_quote(id_col), f"stack({len(fit.categorical)}, {parts}) AS (column_name, base, category)")
-        slots = categories.filter(F.col("column_name").isin(fit.categorical))
-        rows.append(values.join(slots, ["column_name", "category"]).select(
-            id_col, (F.col("base") + F.col("slot")).alias("feature_index"),
-            F.concat(F.col("column_name"), F.lit("="), F.col("category")).alias("feature"),
-            F.lit(1.0).alias("value")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select(id_col, F.col("feature_index").cast("int"), "feature", F.col("value").cast("double"))
+    parts = [f"{i}, {_sql_literal(c)}, {_scaled(fit, c)}" for i, c in enumerate(fit.numeric)]
+    start = len(fit.numeric)
+    for i, c in enumerate(fit.categorical):
+        size = fit.slots.sizes[c]
+        parts.append(f"CASE WHEN {_code_col(i)} < {size} THEN {start} + int({_code_col(i)}) END, "
+                     f"concat({_sql_literal(c + '=')}, {_cat_col(i)}), 1.0D")
+        start += size
+    rows = fit.slots.index(df).selectExpr(_quote(id_col), f"stack({len(parts)}, {', '.join(parts)}) AS (feature_index, feature, value)")
+    return rows.where(F.col("feature_index").isNotNull())

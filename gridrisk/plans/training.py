@@ -135,7 +135,7 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
               .select(F.lit("random_forest").alias("model"), LABEL, "prediction")]
     for name, estimator in forest_model.baseline_classifiers().items():
         fitted = forest_model.fit_outbreak_model(weighted, names, estimator=estimator)
-        scored.append(fitted.pipeline.transform(test).select(
+        scored.append(fitted.transform(test).select(
             F.lit(name).alias("model"), LABEL, F.col("prediction").cast("int").alias("prediction")))
     every = scored[0]
     for s in scored[1:]:
@@ -216,20 +216,28 @@ def score_requests(fitted: forest_model.OutbreakModel, requests: DataFrame, id_c
     return forest_model.score(fitted, aligned, keep=carried)
 
 
-def batch_score(spark: SparkSession, tables_dir: str, bundle: str | None = None) -> DataFrame:
-    """Score every request with a saved model; positions follow request order.
+def write_scores(fitted: forest_model.OutbreakModel, requests: DataFrame, target: str) -> DataFrame:
+    """Score requests and write ``<target>/scores`` and ``<target>/class_counts``; returns the written scores.
 
-    The counts of rows per predicted class are logged.
+    Scores carry each request's position in request order.  ``class_counts`` has
+    the rows of each predicted class, and none for an empty input.
     """
+    spark = requests.sparkSession
+    positions = ordering.ordered_positions(requests.select("request_id"), order_by=["request_id"], name="row_number")
+    scored = score_requests(fitted, requests).join(positions, "request_id")
+    scored.select("request_id", "row_number", "prediction", "p_outbreak").write.parquet(f"{target}/scores")
+    scores = spark.read.parquet(f"{target}/scores")
+    counts = scores.groupBy("prediction").agg(F.count(F.lit(1)).alias("rows")).orderBy("prediction")
+    counts.coalesce(1).write.parquet(f"{target}/class_counts")
+    log.info("rows per predicted class in %s/class_counts: %s", target,
+             {r["prediction"]: r["rows"] for r in spark.read.parquet(f"{target}/class_counts").collect()})
+    return scores
+
+
+def batch_score(spark: SparkSession, tables_dir: str, bundle: str | None = None, target: str | None = None) -> DataFrame:
+    """Score every request with a saved model; the scores and the rows of each predicted class are written to ``target``."""
     fitted = forest_model.load_bundle(spark, bundle) if bundle else outbreak_model(spark, tables_dir)
-    # Number the raw requests first, so the forest scores each row exactly once.
-    requests = read_table(spark, tables_dir, "score_requests")
-    numbered = ordering.ordered_positions(requests, order_by=["request_id"], name="row_number")
-    scored = score_requests(fitted, numbered, keep=["row_number"])
-    result = materialize(scored.select("request_id", "row_number", "prediction", "p_outbreak"))
-    counts = result.groupBy("prediction").count().orderBy("prediction").collect()
-    log.info("rows per predicted class: %s", {r["prediction"]: r["count"] for r in counts})
-    return result
+    return write_scores(fitted, read_table(spark, tables_dir, "score_requests"), target or fresh_path(spark, "scored_requests"))
 
 
 def score_latest(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -295,9 +303,7 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every case report's preprocessed vector as (report_id, slot, name, value) rows."""
     cases, _, _ = _case_features(spark, tables_dir)
-    fit = preprocess.fit_preprocessing(cases, feature_columns(cases.columns))
-    categories = preprocess.fit_categories(cases, fit.modes)
-    return preprocess.long_features(cases, fit, categories, id_col=ID)
+    return preprocess.long_features(cases, preprocess.fit_preprocessing(cases, feature_columns(cases.columns)), id_col=ID)
 
 
 # ---------------------------------------------------------------------------

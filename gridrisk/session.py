@@ -139,6 +139,14 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def rename_path(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name on its file system; fails if it keeps the old one."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete ``path`` recursively; callers pass only folders they created in the same run."""
     jvm = spark.sparkContext._jvm

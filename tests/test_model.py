@@ -93,5 +93,5 @@ def test_baseline_families_fit_with_the_same_preprocessing(rows):
     weighted = rows.withColumn("weight", split.weight_column(counts))
     for name, estimator in forest_model.baseline_classifiers().items():
         fitted = forest_model.fit_outbreak_model(weighted, ["x", "y", "zone", "empty"], estimator=estimator)
-        preds = {r.prediction for r in fitted.pipeline.transform(rows).select("prediction").collect()}
+        preds = {r.prediction for r in fitted.transform(rows).select("prediction").collect()}
         assert preds <= {0.0, 1.0}, name

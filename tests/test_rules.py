@@ -88,11 +88,11 @@ def test_one_hot_slots_follow_code_point_order_and_unseen_is_all_zero(spark):
     train = spark.createDataFrame([(1, "b", 1.0), (2, "a", 2.0), (3, None, 3.0), (4, "é", None)],
                                   "id long, c string, x double")
     fit = preprocess.fit_preprocessing(train, ["x", "c"])
-    assert fit.categories["c"] == ["a", "b", "é"]
-    assert fit.modes["c"] == "a"
+    assert [r.category for r in fit.slots.table.orderBy("slot").collect()] == ["a", "b", "é"]
+    assert fit.slots.modes["c"] == "a" and fit.slots.sizes["c"] == 3
     model = preprocess.fit_pipeline(train, fit)
     new = spark.createDataFrame([(9, "zzz", None)], "id long, c string, x double")
-    vec = model.transform(new).select("features").first()[0].toArray()
+    vec = model.transform(fit.slots.index(new)).select("features").first()[0].toArray()
     assert list(vec[1:]) == [0.0, 0.0, 0.0]
     assert vec[0] == pytest.approx((2.0 - fit.means["x"]) / fit.scales["x"])
 
