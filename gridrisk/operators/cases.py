@@ -103,3 +103,42 @@ def rate_trends(reports: DataFrame) -> DataFrame:
     before, earlier = (F.max("rate").over(years.rangeBetween(-n, -n)) for n in (1, 2))
     return keyed.groupBy("m49", "year").agg(F.avg("rate").alias("rate")).select(
         "m49", "year", "rate", (F.col("rate") - before).alias("rate_change"), (before - earlier).alias("rate_change_lag1"))
+
+
+def version_history(reports: DataFrame, key: list[str] = REPORT_KEY) -> DataFrame:
+    """Every version of each report with its place, ``version``, and when the next one replaced it, ``valid_to``.
+
+    Versions go by ``updated_at``, then ``report_id``.  Exact repeats of a version count
+    once, and earlier places and spans are worked out anew, so the history of (stored
+    rows + new reports) is that of all reports.
+    """
+    columns = [c for c in reports.columns if c not in ("version", "valid_to")]
+    # A window holds the versions of one report.
+    versions = Window.partitionBy(*key).orderBy("updated_at", "report_id")
+    return reports.select(*columns).distinct().select(
+        *columns, F.row_number().over(versions).alias("version"), F.lead("updated_at").over(versions).alias("valid_to"))
+
+
+def known_at(history: DataFrame, time: F.Column) -> DataFrame:
+    """The versions that were valid at ``time``."""
+    return history.where((F.col("updated_at") <= time) & (F.col("valid_to").isNull() | (F.col("valid_to") > time)))
+
+
+def case_totals(reports: DataFrame) -> DataFrame:
+    """Cases, population and population-weighted rate for every choice of domain, country and year to total.
+
+    Indicators and geographic levels stay apart.  ``all_domains``, ``all_countries`` and
+    ``all_years`` mark what is totalled, which tells totals from reports without a value.
+    """
+    rate, people = nan_to_null(F.col(RATE_COLUMN).cast("double")), F.col("POPULATION_AT_RISK")
+    parts = {"domain": "all_domains", "m49": "all_countries", "year": "all_years"}
+    kinds = ["IND_CODE", "DIM_GEO_CODE_TYPE"]
+    # Reports are added up once; the eight groupings then start from these sums.
+    finest = reports.groupBy(*kinds, "domain", F.col("DIM_GEO_CODE_M49").cast("int").alias("m49"), F.col("DIM_TIME").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("reports"), F.sum("CASES_N").alias("cases"), F.sum(people).alias("population"),
+        F.sum(rate * people).alias("weighted"), F.sum(F.when(rate.isNotNull(), people)).alias("weight"))
+    choices = [[*kinds, *[p for k, p in enumerate(parts) if n >> k & 1]] for n in range(8)]
+    totals = finest.groupingSets(choices, *kinds, *parts).agg(
+        *[F.sum(c).alias(c) for c in ("reports", "cases", "population", "weighted", "weight")],
+        *[(F.grouping(p) == 1).alias(flag) for p, flag in parts.items()])
+    return totals.select(*kinds, *parts, *parts.values(), "reports", "cases", "population", F.try_divide("weighted", "weight").alias("rate"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridrisk.functions import KELVIN_OFFSET, calendar_year, delivery_rank, nan_to_null
+from gridrisk.session import sized_broadcast
 
 CELL_KEY = ["domain", "valid_time", "latitude", "longitude"]
 YEARLY_FEATURES = [
@@ -141,3 +142,41 @@ def delivery_audit(*shapes: DataFrame) -> DataFrame:
     units = {"DAY": 1, "HOUR": 24, "MINUTE": 1440, "SECOND": 86400}
     days = sum(F.extract(F.lit(unit), F.col("_late")).cast("double") / n for unit, n in units.items())
     return counted.withColumn("_late", late).withColumn("days_late", days).drop("_late")
+
+
+def newest_months(grid: DataFrame) -> DataFrame:
+    """``domain, delivered_at, valid_time, t2m_c``: after each delivery of a domain's newest month so far, its mean then.
+
+    Deliveries of older months never change what is newest and are left out.  The
+    mean covers each cell's best value among the deliveries up to that time.
+    """
+    deliveries = grid.select("domain", "valid_time", F.col("received_at").alias("delivered_at")).distinct()
+    # A window holds the deliveries of one domain, not their cells.
+    sofar = Window.partitionBy("domain").orderBy("delivered_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = deliveries.withColumn("_newest", F.max("valid_time").over(sofar)).where("valid_time = _newest").drop("_newest")
+    newest = sized_broadcast(newest)
+    known = grid.join(newest, ["domain", "valid_time"]).where("received_at <= delivered_at")
+    cells = known.groupBy("domain", "valid_time", "delivered_at", "latitude", "longitude").agg(
+        F.max_by(nan_to_null("t2m"), delivery_rank("expver", "received_at")).alias("t2m"))
+    return cells.groupBy("domain", "valid_time", "delivered_at").agg(
+        (F.avg(F.col("t2m").cast("double")) - F.lit(KELVIN_OFFSET)).alias("t2m_c"))
+
+
+#: Sizes of the stored summaries: ranks within about 0.3 %, numbers of cells within about 1 %.
+QUANTILE_SIZE, CELL_BITS = 1024, 14
+
+
+def monthly_summaries(merged: DataFrame) -> DataFrame:
+    """One small row for each domain and month: count, quantile sketch and distinct-cell sketch of its Celsius values."""
+    value = F.col("t2m").cast("double") - F.lit(KELVIN_OFFSET)
+    return merged.where(F.col("t2m").isNotNull()).groupBy("domain", "valid_time").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double(value, QUANTILE_SIZE).alias("temperatures"),
+        F.hll_sketch_agg(F.xxhash64("latitude", "longitude"), CELL_BITS).alias("cells"))
+
+
+def summarised_periods(summaries: DataFrame, *period: F.Column) -> DataFrame:
+    """Temperature quantiles and covered cells of each domain and ``period``, from monthly summaries alone."""
+    merged = summaries.groupBy("domain", *period).agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("temperatures").alias("_t"), F.hll_sketch_estimate(F.hll_union_agg("cells")).alias("cells"))
+    quantiles = [F.kll_sketch_get_quantile_double("_t", F.lit(p)).alias(name) for name, p in (("q10", 0.1), ("q50", 0.5), ("q90", 0.9))]
+    return merged.select(*[c for c in merged.columns if c not in ("n", "_t", "cells")], "n", *quantiles, "cells")

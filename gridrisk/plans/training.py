@@ -74,10 +74,11 @@ def train_on(rows: DataFrame, exclude: Sequence[str] = (), num_trees: int = fore
 
 
 def model_path(spark: SparkSession, tables_dir: str, num_trees: int = forest_model.NUM_TREES,
-               seed: int = forest_model.SEED) -> str:
+               seed: int = forest_model.SEED, kind: str = "models") -> str:
+    """Where the model of this ``kind`` is kept for these tables and settings."""
     key = fingerprint(*(table_version(spark, tables_dir, t) for t in ("case_reports", "t2m_cells", "country_centroids")),
                       num_trees, forest_model.MAX_DEPTH, forest_model.MAX_BINS, seed)
-    return work_path(spark, "models", key)
+    return work_path(spark, kind, key)
 
 
 def outbreak_model(spark: SparkSession, tables_dir: str, num_trees: int = forest_model.NUM_TREES
@@ -94,7 +95,8 @@ def outbreak_model(spark: SparkSession, tables_dir: str, num_trees: int = forest
     return fitted
 
 
-def _evaluate(scored: DataFrame) -> DataFrame:
+def evaluate(scored: DataFrame) -> DataFrame:
+    """One row: counts and metrics of ``prediction`` against ``outbreak``."""
     counts = metrics.confusion_counts(scored.withColumn("_all", F.lit(1)), group=["_all"])
     return metrics.with_binary_metrics(counts).select(
         F.col("rows").alias("test_rows"), (F.col("tp") + F.col("fn")).alias("test_positives"),
@@ -116,7 +118,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, num_trees: int = fo
         raise RuntimeError("reloaded model predicts differently from the fitted one")
     test = rows.filter(F.col("split") == "test")
     scored = forest_model.score(fitted, test, keep=[ID, LABEL])
-    return _evaluate(scored.withColumnRenamed(LABEL, "outbreak"))
+    return evaluate(scored.withColumnRenamed(LABEL, "outbreak"))
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
