@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridrisk.llm.storage import discard, stored
+from gridrisk.llm.storage import discard, small_partitions, stored
 from gridrisk.llm.texts import slices
 
 #: What each byte is: 0 part of a word, 1 blank, 2 the end of a piece.
@@ -35,7 +35,9 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 #: The largest bitmap of frequent phrases, in bits.
 MOST_BITS = 1 << 26
-OCCURRENCES = "lang string, places array<int>, phrases array<long>"
+OCCURRENCES = "places array<int>, phrases array<long>"
+#: Rows of occurrences in a file; each holds those of a slice of texts.
+ROWS_A_FILE = 12
 
 
 def words_in_order(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -100,10 +102,10 @@ def phrase_filter(frequent: DataFrame, most_bits: int) -> Callable[[np.ndarray],
     return may_be_frequent
 
 
-def occurrence_row(lang: str, places: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
+def occurrence_row(places: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
     ends = pa.array([0, len(places)], pa.int32())
     lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (places.astype(np.int32), phrases)]
-    return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), *lists], names=["lang", "places", "phrases"])
+    return pa.RecordBatch.from_arrays(lists, names=["places", "phrases"])
 
 
 def word_occurrences(docs: DataFrame, frequent: Callable) -> DataFrame:
@@ -111,57 +113,56 @@ def word_occurrences(docs: DataFrame, frequent: Callable) -> DataFrame:
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, places, codes, words in by_language(batches):
-            # The same numbers as Spark's xxhash64 of the words.
-            numbers = np.array([xxhash.xxh64_intdigest(w, 42) for w in words.to_pylist()], np.uint64).view(np.int64)
+            # The same numbers as Spark's xxhash64 of language and word.
+            seed = xxhash.xxh64_intdigest(lang, 42)
+            numbers = np.array([xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()], np.uint64).view(np.int64)
             keep = frequent(numbers)[codes] if len(codes) else np.zeros(0, bool)
-            yield occurrence_row(lang, places[keep], numbers[codes[keep]])
+            yield occurrence_row(places[keep], numbers[codes[keep]])
 
     return docs.mapInArrow(find, OCCURRENCES)
 
 
-def relations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+def relations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
-        for k, lang in enumerate(batch["lang"].to_pylist()):
-            yield lang, np.asarray(batch["places"][k].values), np.asarray(batch["phrases"][k].values)
+        for places, phrases in zip(batch["places"], batch["phrases"]):
+            yield np.asarray(places.values), np.asarray(phrases.values)
 
 
 def longer_occurrences(occurrences: DataFrame, frequent: Callable) -> DataFrame:
     """Where frequent phrases of one more word occur, and the phrases that each ``kind`` of them begins and ends with."""
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, *relation in relations(batches):
+        for relation in relations(batches):
             places, left, right = neighbours(*relation)
             phrases = joined(left, right)
             keep = np.flatnonzero(frequent(phrases))
             kinds, at = np.unique(phrases[keep], return_index=True)
             parts = pa.StructArray.from_arrays([pa.array(x) for x in (kinds, left[keep][at], right[keep][at])], ["phrase", "first", "last"])
-            row = occurrence_row(lang, places[keep], phrases[keep])
+            row = occurrence_row(places[keep], phrases[keep])
             yield row.append_column("kinds", pa.ListArray.from_arrays(pa.array([0, len(kinds)], pa.int32()), parts))
 
     return occurrences.mapInArrow(extend, f"{OCCURRENCES}, kinds array<struct<phrase: long, first: long, last: long>>")
 
 
 def longer_counts(occurrences: DataFrame, min_count: int) -> DataFrame:
-    """``lang, phrase, a``: frequent phrases of one more word."""
+    """``phrase, a``: frequent phrases of one more word."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, *relation in relations(batches):
+        for relation in relations(batches):
             _, left, right = neighbours(*relation)
             phrases, n = np.unique(joined(left, right), return_counts=True)
-            columns = [pa.array([lang] * len(n), pa.string()), pa.array(phrases), pa.array(n.astype(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(phrases), pa.array(n.astype(np.int64))], names=["phrase", "n"])
 
-    counted = occurrences.mapInArrow(count, "lang string, phrase long, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+    counted = occurrences.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("a"))
     return counted.where(F.col("a") >= min_count)
 
 
 def with_parts(counted: DataFrame, longer: DataFrame, shorter: DataFrame) -> DataFrame:
     """Add to frequent phrases their text and how often each of their beginnings and ends occurs, from the shorter ones."""
-    kinds = longer.select("lang", F.explode("kinds").alias("kind")).select("lang", "kind.*").distinct()
-    parts = shorter.select("lang", "phrase", "text", "begins", "ends")
-    first = parts.select("lang", F.col("phrase").alias("first"), F.col("text").alias("start"), "begins")
-    last = parts.select("lang", F.col("phrase").alias("last"), F.substring_index("text", " ", -1).alias("word"), "ends")
-    return counted.join(kinds, ["lang", "phrase"]).join(first, ["lang", "first"]).join(last, ["lang", "last"]).select(
+    kinds = longer.select(F.explode("kinds").alias("kind")).select("kind.*").distinct()
+    first = shorter.select("lang", F.col("phrase").alias("first"), F.col("text").alias("start"), "begins")
+    last = shorter.select(F.col("phrase").alias("last"), F.substring_index("text", " ", -1).alias("word"), "ends")
+    return counted.join(kinds, "phrase").join(first, "first").join(last, "last").select(
         "lang", "first", "last", "phrase", F.concat_ws(" ", "start", "word").alias("text"), "a",
         F.concat("begins", F.array("a")).alias("begins"), F.concat("ends", F.array("a")).alias("ends"))
 
@@ -198,12 +199,13 @@ def collocations(
     docs = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     vocabulary = stored(word_counts(docs), "words")
     totals = vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))
-    words = vocabulary.where(F.col("n") >= min_count).select("lang", F.xxhash64("word").alias("phrase"), F.col("word").alias("text"), F.col("n").alias("a"))
+    words = vocabulary.where(F.col("n") >= min_count).select("lang", F.xxhash64("lang", "word").alias("phrase"), F.col("word").alias("text"), F.col("n").alias("a"))
     levels = [words.withColumn("begins", F.array("a")).withColumn("ends", F.array("a"))]
-    occurrences = stored(word_occurrences(docs, phrase_filter(words, most_bits)), "occurrences")
+    occurrences = stored(word_occurrences(docs, phrase_filter(words, most_bits)), "occurrences", ROWS_A_FILE)
     for _ in range(2, max_words + 1):
-        counted = stored(longer_counts(occurrences, min_count), "phrase_counts")
-        longer = stored(longer_occurrences(occurrences, phrase_filter(counted, most_bits)), "occurrences")
+        with small_partitions(docs.sparkSession, "12m"):
+            counted = stored(longer_counts(occurrences, min_count), "phrase_counts")
+            longer = stored(longer_occurrences(occurrences, phrase_filter(counted, most_bits)), "occurrences", ROWS_A_FILE)
         discard(occurrences)
         levels.append(stored(with_parts(counted, longer, levels[-1]), "phrases"))
         occurrences = longer
@@ -213,8 +215,8 @@ def collocations(
     for size, level in enumerate(levels[1:], 2):
         # A longer phrase can't be more frequent than those of one more word in between.
         if size < max_words:
-            holders = levels[size].select("lang", F.explode(F.array("first", "last")).alias("phrase"), F.col("a").alias("held"))
-            level = level.join(holders.groupBy("lang", "phrase").agg(F.max("held").alias("held")), ["lang", "phrase"], "left")
+            holders = levels[size].select(F.explode(F.array("first", "last")).alias("phrase"), F.col("a").alias("held"))
+            level = level.join(holders.groupBy("phrase").agg(F.max("held").alias("held")), "phrase", "left")
             level = level.where(F.col("held").isNull() | (100 * F.col("held") < absorbed_share * F.col("a")))
         scored.append(level.join(totals, "lang").select("lang", "text", "a", "n", weakest_cut(size).alias("cut")))
     every = scored[0]

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from gridrisk.session import fresh_path, remove_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_a_file: int = 0) -> DataFrame:
     """Write ``df`` to a new shared table and return the table.
 
     Later steps then read the table instead of computing ``df`` again, also when
-    executors are lost in between.
+    executors are lost in between.  ``rows_a_file`` bounds files of very large rows.
     """
     path = fresh_path(df.sparkSession, "llm", name)
-    df.write.parquet(path, compression="zstd")
+    df.write.option("maxRecordsPerFile", rows_a_file).parquet(path, compression="zstd")
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table.stored_at = path
     return table
@@ -23,3 +26,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def discard(table: DataFrame) -> None:
     """Delete a table that ``stored`` has written, once nothing reads it any more."""
     remove_path(table.sparkSession, table.stored_at)
+
+
+@contextmanager
+def small_partitions(spark: SparkSession, size: str) -> Iterator[None]:
+    """Within the block, tasks read tables in parts of at most this size, as Python gets a whole part of large rows at once."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
