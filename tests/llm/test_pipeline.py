@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gridrisk.llm.sampling import labelled_sample
 
 
 def test_stages_keep_their_columns_and_pack_what_is_left(spark, sf0001):
@@ -33,3 +34,16 @@ def test_rows_without_id_or_with_a_repeated_one_are_told_apart(spark, sf0001):
     clean = corpus_pipeline.without_benchmark(spark, docs, sf0001).limit(50).withColumn("doc_id", F.lit(None).cast("long"))
     left = corpus_pipeline.without_benchmark(spark, clean.unionByName(clean.limit(1).withColumn("text", F.lit(leak))), sf0001).collect()
     assert len(left) == 50 and leak not in {r.text for r in left}
+
+
+def test_rows_without_ids_are_sampled_one_by_one(spark):
+    rows = spark.range(6000).select(F.when(F.col("id") < 1000, F.col("id")).alias("doc_id"), F.lit("en").alias("lang"), F.hex("id").alias("text"))
+    for some in (rows, rows.where("doc_id is null"), rows.where("doc_id is not null")):
+        sample, sizes = labelled_sample(some, "lang", "doc_id", 500)
+        assert sizes == {"en": some.count()} and 400 < sample.count() < 600
+
+
+def test_the_language_stage_needs_no_ids(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    unnamed = corpus_pipeline.known_language(spark, docs.withColumn("doc_id", F.lit(None).cast("long")), sf001)
+    assert unnamed.count() >= 0.98 * corpus_pipeline.known_language(spark, docs, sf001).count()
