@@ -58,7 +58,7 @@ def nearest_cell_series(grid: DataFrame, centroids: DataFrame) -> DataFrame:
     snapped = sized_broadcast(snap_points(grid, centroids).select("domain", "m49", "cell_latitude", "cell_longitude"))
     cells = snapped.select("domain", F.col("cell_latitude").alias("latitude"),
                            F.col("cell_longitude").alias("longitude")).distinct()
-    near_rows = grid.join(F.broadcast(cells), ["domain", "latitude", "longitude"], "left_semi")
+    near_rows = grid.join(sized_broadcast(cells), ["domain", "latitude", "longitude"], "left_semi")
     return cell_series(merge_cells(near_rows), snapped)
 
 

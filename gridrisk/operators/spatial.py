@@ -46,10 +46,9 @@ def bbox_filter(grid: DataFrame, centroids: DataFrame) -> DataFrame:
 
 
 def grid_axes(grid: DataFrame) -> DataFrame:
-    """Distinct coordinate values per domain and axis ('lat' or 'lon')."""
-    lat = grid.select("domain", F.lit("lat").alias("axis"), F.col("latitude").alias("coord"))
-    lon = grid.select("domain", F.lit("lon").alias("axis"), F.col("longitude").alias("coord"))
-    return lat.unionByName(lon).distinct()
+    """Distinct coordinate values per domain and axis ('lat' or 'lon'), from one scan."""
+    both = F.expr("stack(2, 'lat', latitude, 'lon', longitude) AS (axis, coord)")
+    return grid.select("domain", both).distinct()
 
 
 def extent_of_axes(axes: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ a failure leaves the target unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ from gridrisk.operators import cases as case_ops
 from gridrisk.operators import climate, metrics
 from gridrisk.plans import training
 from gridrisk.session import (
-    fingerprint, is_directory, materialize, read_table, shared_dir, table_path, table_version, work_path,
+    fingerprint, is_directory, read_table, shared_dir, sized_broadcast, table_path, table_version, work_path,
 )
 from gridrisk.sources import store
 from gridrisk.sources.grid import ingest_grid
@@ -83,9 +86,9 @@ def merge_grid_batch(batch: DataFrame, batch_id: int, cells_path: str, series_pa
         "domain", calendar_year("valid_time").alias("year"), "valid_time", "latitude", "longitude", "t2m",
         delivery_rank("expver", "received_at").alias("_rank"))
     stored = store.upsert(_best_cell(rows), cells_path, _best_cell, partition_by=["domain", "year"])
-    months = materialize(rows.select("domain", "year", "valid_time").distinct())
-    touched = stored.join(F.broadcast(months.select("domain", "year").distinct()), ["domain", "year"], "left_semi")
-    touched = touched.join(F.broadcast(months), ["domain", "year", "valid_time"], "left_semi")
+    months = rows.select("domain", "year", "valid_time").distinct()
+    touched = stored.join(sized_broadcast(months.select("domain", "year").distinct()), ["domain", "year"], "left_semi")
+    touched = touched.join(sized_broadcast(months), ["domain", "year", "valid_time"], "left_semi")
     series = climate.domain_monthly_series(touched).withColumn("_batch", F.lit(batch_id).cast("long"))
     store.upsert(series, series_path, _latest_series, partition_by=["domain"])
 
@@ -153,8 +156,9 @@ STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _prefer_rocksdb(spark: SparkSession) -> None:
-    """Keep large de-duplication state on local disk (RocksDB) unless the session chose a store.
+@contextmanager
+def _preferring_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Within the block, keep large de-duplication state on local disk (RocksDB) unless the session chose a store.
 
     The default store holds every key in executor memory; the set of seen
     prediction ids grows with the stream.
@@ -162,6 +166,13 @@ def _prefer_rocksdb(spark: SparkSession) -> None:
     current = spark.conf.get(STATE_STORE_KEY, None)
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if current is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, current)
 
 
 def stream_prediction_metrics(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -173,12 +184,12 @@ def stream_prediction_metrics(spark: SparkSession, tables_dir: str, files_per_ba
     """
     state = _state_dir(spark, "prediction_metrics", tables_dir, "model_predictions")
     target = f"{state}/counts"
-    _prefer_rocksdb(spark)
     once = _stream(spark, tables_dir, "model_predictions", files_per_batch).dropDuplicates(["pred_id"])
     counts = metrics.confusion_counts(once, group=metrics.GROUP)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(each), f"{state}/checkpoint")
+    with _preferring_rocksdb(spark):
+        _run(counts.writeStream.outputMode("complete").foreachBatch(each), f"{state}/checkpoint")
     return metrics.with_binary_metrics(spark.read.parquet(target))
