@@ -15,7 +15,25 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.session import materialize, path_exists
+from gridrisk.session import fresh_path, materialize, path_exists, remove_path
+
+
+def stored(df: DataFrame, name: str, rows_a_file: int = 0) -> DataFrame:
+    """Write ``df`` to a new table in the session's shared folder and return the table.
+
+    Later steps then read the table instead of computing ``df`` again, also when
+    executors are lost in between.  ``rows_a_file`` bounds files of very large rows.
+    """
+    path = fresh_path(df.sparkSession, "steps", name)
+    df.write.option("maxRecordsPerFile", rows_a_file).parquet(path, compression="zstd")
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``stored`` has written, once nothing reads it any more."""
+    remove_path(table.sparkSession, table.stored_at)
 
 
 def table_exists(spark, path: str) -> bool:
