@@ -17,16 +17,25 @@ from pyspark.sql import functions as F
 
 from gridrisk.session import fresh_path, materialize, path_exists, remove_path
 
+# Whether Spark deletes the shuffle files of a query when the query has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str, rows_a_file: int = 0) -> DataFrame:
     """Write ``df`` to a new table in the session's shared folder and return the table.
 
     Later steps then read the table instead of computing ``df`` again, also when
     executors are lost in between.  ``rows_a_file`` bounds files of very large rows.
+    What was shuffled for the table is deleted once it is written.
     """
-    path = fresh_path(df.sparkSession, "steps", name)
-    df.write.option("maxRecordsPerFile", rows_a_file).parquet(path, compression="zstd")
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, fresh_path(df.sparkSession, "steps", name)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("maxRecordsPerFile", rows_a_file).parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
     table.stored_at = path
     return table
 
