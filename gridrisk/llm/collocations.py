@@ -23,8 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridrisk.llm.storage import discard, small_partitions, stored
+from gridrisk.llm.storage import small_partitions
 from gridrisk.llm.texts import slices
+from gridrisk.sources.store import discard, stored
 
 #: What each byte is: 0 part of a word, 1 blank, 2 the end of a piece.
 KINDS = np.zeros(256, np.uint8)

@@ -18,8 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.llm.components import connected_components
-from gridrisk.llm.storage import stored
+from gridrisk.operators.components import connected_components
+from gridrisk.sources.store import discard, stored
 
 
 #: Lines that one task compares with each other at most, about, times two.
@@ -55,39 +55,55 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
-def segment_keys(line: str, edits: int) -> set[int]:
-    """Keys of the line's own segments, and of the substrings that may be segments of lines not longer than it."""
-    found, digest, n = set(), xxhash.xxh64_intdigest, len(line)
-    for length in range(max(edits + 1, n - edits), n + 1):
-        less = n - length
-        for number, (start, size) in enumerate(segments(length, edits)):
-            # Edits before the segment shift it, and those behind must make up for the rest.
-            for at in range(max(0, start - (edits - less) // 2), min(n - size, start + (edits + less) // 2) + 1):
-                found.add(digest(line[at : at + size].encode(), length * 16 + number) - (1 << 63))
-    return found
+def segment_keys(line: str, edits: int) -> tuple[list[int], set[int]]:
+    """Keys of the line's own segments, and of the substrings to look up among segments of lines not longer than it.
+
+    Of two lines within the distance, the first segment that the edits leave whole has
+    fewer edits before it than its number, and no more edits behind it than segments.
+    Both bound how far it can have moved, so few places are looked up.
+    """
+    text, digest, n = line.encode("utf-32-le"), xxhash.xxh64_intdigest, len(line)
+    key = lambda at, size, length, number: digest(text[4 * at : 4 * (at + size)], length * 16 + number) - (1 << 63)
+    own = [key(at, size, n, number) for number, (at, size) in enumerate(segments(n, edits))]
+    sought = set()
+    for longer in range(min(edits, n - edits - 1) + 1):
+        for number, (start, size) in enumerate(segments(n - longer, edits)):
+            behind = edits - number
+            for at in range(max(0, start - number, start + longer - behind), min(n - size, start + number, start + longer + behind) + 1):
+                sought.add(key(at, size, n - longer, number))
+    return own, sought.difference(own)
 
 
 def meeting_lines(lines: DataFrame, edits: int, chunk: int = CHUNK) -> DataFrame:
-    """``bucket, node, line``: lines (``node, line``) that share a segment key meet in a bucket.
+    """``bucket, node, line``: lines (``node, line``) of which one holds a segment of another meet in a bucket.
 
-    The lines of a frequent key are dealt into chunks, and each two chunks meet in a
-    bucket of their own, so that no pair is lost and no bucket grows with the table.
+    Keys that the same lines share make one bucket.  The lines of a frequent key are
+    dealt into chunks, and each two chunks meet in a bucket of their own, so that no
+    pair is lost and no bucket grows with the table.  Text is added at the end, to
+    those lines that meet.
     """
 
     def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 2000):
                 part = batch.slice(first, 2000)
-                keys = [list(segment_keys(line, edits)) for line in part["line"].to_pylist()]
+                keys = [[*own, *sought] for own, sought in (segment_keys(line, edits) for line in part["line"].to_pylist())]
                 yield pa.RecordBatch.from_arrays([part["node"], pa.array(keys, pa.list_(pa.int64()))], names=["node", "keys"])
 
-    filed = stored(lines.mapInArrow(file, "node long, keys array<long>").select("node", F.explode("keys").alias("key")), "segments")
-    n = F.col("count")
-    chunks = F.when(n > 2 * chunk, F.ceil(n / chunk)).otherwise(1).cast("int")
-    shared = filed.groupBy("key").count().where(n > 1).select("key", chunks.alias("chunks"))
+    filed = stored(lines.mapInArrow(file, "node long, keys array<long>"), "segments")
+    # A line's own segments come first among its keys.
+    every = filed.select("node", F.posexplode("keys").alias("at", "key"))
+    found = every.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("at")).where((F.col("n") > 1) & (F.col("at") <= edits))
+    found = stored(found.select("key"), "shared_keys")
+    shared = stored(every.select("node", "key").join(found, "key"), "shared_segments")
+    discard(filed)
+    members = [F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("least")]
+    groups = shared.groupBy("key").agg(*members).groupBy("n", "members", "least").agg(F.min("key").alias("key"))
+    chunks = F.when(F.col("n") > 2 * chunk, F.ceil(F.col("n") / chunk)).otherwise(1).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: F.xxhash64("key", F.least(own, k), F.greatest(own, k)))
-    return filed.join(shared, "key").select("node", F.explode(meets).alias("bucket")).join(lines, "node").select("bucket", "node", "line")
+    buckets = stored(shared.join(groups.select("key", chunks.alias("chunks")), "key").select("node", F.explode(meets).alias("bucket")), "line_buckets")
+    return buckets.join(lines, "node").select("bucket", "node", "line")
 
 
 def line_links(lines: DataFrame, edits: int) -> DataFrame:
@@ -128,12 +144,13 @@ def without_repeated_lines(
     every = texts.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     long = F.length("line") >= min_chars
     told = every.where(long | F.col("line").rlike(r"(?U)\S"))
-    digest = F.sha2("line", 256)
+    digest = F.unhex(F.sha2("line", 256))
     different = told.groupBy(digest.alias("digest")).agg(F.first("line").alias("line"))
     different = stored(different.withColumn("node", F.monotonically_increasing_id()), "different_lines")
     linked = connected_components(line_links(different.where(long).select("node", "line"), max_edits))
     classes = different.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("class"))
     placed = stored(told.select("doc_id", "row", "place", digest.alias("digest")).join(classes, "digest").drop("digest"), "placed_lines")
+    discard(different)
     first = placed.groupBy("class").agg(F.min(F.struct("doc_id", "row", "place")).alias("first"))
     decided = placed.join(first, "class").select(
         "row", F.struct("place", "class", (F.struct("doc_id", "row", "place") != F.col("first")).alias("repeated")).alias("at")

@@ -1,31 +1,11 @@
-"""Tables that an operator writes between its steps, in the session's shared folder."""
+"""How much of a table of large rows a task reads at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-
-from gridrisk.session import fresh_path, remove_path
-
-
-def stored(df: DataFrame, name: str, rows_a_file: int = 0) -> DataFrame:
-    """Write ``df`` to a new shared table and return the table.
-
-    Later steps then read the table instead of computing ``df`` again, also when
-    executors are lost in between.  ``rows_a_file`` bounds files of very large rows.
-    """
-    path = fresh_path(df.sparkSession, "llm", name)
-    df.write.option("maxRecordsPerFile", rows_a_file).parquet(path, compression="zstd")
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
-    table.stored_at = path
-    return table
-
-
-def discard(table: DataFrame) -> None:
-    """Delete a table that ``stored`` has written, once nothing reads it any more."""
-    remove_path(table.sparkSession, table.stored_at)
+from pyspark.sql import SparkSession
 
 
 @contextmanager

@@ -31,7 +31,9 @@ def test_edit_distance_and_shared_keys():
         for edits in (1, 2, 3):
             near = distance(a, b) <= edits
             assert within_edits(a, b, edits) == near
-            assert not near or segment_keys(a, edits) & segment_keys(b, edits)
+            # One of the two finds a segment of the other, or both have it in place.
+            (own, sought), (other, wanted) = segment_keys(a, edits), segment_keys(b, edits)
+            assert not near or {*own} & {*other, *wanted} or {*other} & {*own, *sought}
 
 
 def test_the_first_line_of_each_class_stays(documents, odd_texts):
