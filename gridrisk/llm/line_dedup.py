@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -49,6 +50,38 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(reached[edits] >> len(a) - len(b) + edits & 1)
 
 
+class BucketLines:
+    """Lines that met, in classes.  An edit changes at most two counts of characters, which rules out most pairs."""
+
+    KINDS = 32
+
+    def __init__(self, edits: int):
+        self.edits, self.rows = edits, []
+        self.counts, self.own = np.zeros((16, self.KINDS), np.int16), np.zeros(16, np.int64)
+
+    def add(self, node: int, line: str) -> list[int]:
+        """Take a line in, and return one line within the distance for each class that it joins."""
+        n, found = len(self.rows), []
+        if n == len(self.own):
+            self.counts, self.own = np.concatenate([self.counts, self.counts]), np.concatenate([self.own, self.own])
+        # Counts of very long lines may wrap around; differences of near lines stay right.
+        codes = np.frombuffer(line.encode("utf-32-le"), np.uint32) % self.KINDS
+        self.counts[n] = np.bincount(codes, minlength=self.KINDS).astype(np.int16)
+        self.own[n] = n
+        near = np.flatnonzero(np.abs(self.counts[:n] - self.counts[n]).sum(axis=1) <= 2 * self.edits)
+        while len(near):
+            other, text = self.rows[near[0]]
+            if within_edits(text, line, self.edits):
+                found.append(other)
+                joined = self.own[near[0]]
+                near = near[self.own[near] != joined]
+                self.own[: n + 1][self.own[: n + 1] == joined] = n
+            else:
+                near = near[1:]
+        self.rows.append((node, line))
+        return found
+
+
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
     """Start and size of each segment of a line of this length."""
     cuts = [length * k // (edits + 1) for k in range(edits + 2)]
@@ -110,17 +143,13 @@ def line_links(lines: DataFrame, edits: int) -> DataFrame:
     """Links ``a, b`` that join all different lines (``node, line``) within the edit distance, directly or in steps."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, classes = None, []
+        bucket, known = None, BucketLines(edits)
         for batch in batches:
             links = []
             for row_bucket, node, line in zip(*(batch[c].to_pylist() for c in ("bucket", "node", "line"))):
                 if row_bucket != bucket:
-                    bucket, classes = row_bucket, []
-                # One link joins a whole class; classes that the line links become one.
-                near = [(own, hit[0]) for own in classes if (hit := next((x for x in own if within_edits(x[1], line, edits)), None))]
-                links += [(hit, node) for _, hit in near]
-                merged = [x for own, _ in near for x in own]
-                classes = [own for own in classes if not any(own is n for n, _ in near)] + [[*merged, (node, line)]]
+                    bucket, known = row_bucket, BucketLines(edits)
+                links += [(near, node) for near in known.add(node, line)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     met = meeting_lines(lines, edits).repartition("bucket").sortWithinPartitions("bucket", "node")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from gridrisk.llm.line_dedup import meeting_lines, segment_keys, within_edits, without_repeated_lines
+from gridrisk.llm.line_dedup import BucketLines, meeting_lines, segment_keys, within_edits, without_repeated_lines
 
 
 def distance(a: str, b: str) -> int:
@@ -36,6 +36,20 @@ def test_edit_distance_and_shared_keys():
             assert not near or {*own} & {*other, *wanted} or {*other} & {*own, *sought}
 
 
+def test_lines_of_a_bucket_are_linked_like_all_pairs():
+    rng = random.Random(9)
+    base = ["".join(rng.choice("abcd") for _ in range(20)) for _ in range(6)]
+    lines = [changed(rng, rng.choice(base), rng.randrange(5)) for _ in range(150)]
+    bucket, roots, want = BucketLines(2), list(range(150)), list(range(150))
+    for b, line in enumerate(lines):
+        for own, near in ((roots, bucket.add(b, line)), (want, [a for a in range(b) if distance(lines[a], line) <= 2])):
+            for a in near:
+                assert distance(lines[a], line) <= 2
+                low, high = sorted((own[a], own[b]))
+                own[:] = [low if x == high else x for x in own]
+    assert roots == want and len(set(want)) < 150
+
+
 def test_the_first_line_of_each_class_stays(documents, odd_texts):
     rng = random.Random(6)
     base = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(20, 60))) for _ in range(12)]
