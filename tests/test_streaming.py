@@ -14,7 +14,7 @@ from gridrisk.operators import cases as case_ops
 from gridrisk.operators import climate, metrics
 from gridrisk.plans import climate as climate_jobs
 from gridrisk.plans import training
-from gridrisk.session import fresh_path, read_table
+from gridrisk.session import fresh_path, list_dir, read_table
 from gridrisk.streaming import jobs as stream_jobs
 from tests.compare import rows_match, spark_rows
 
@@ -88,3 +88,12 @@ def test_scoring_stream_equals_batch_scoring(spark, sf0001):
                                                      keep=["request_id"]), keep=["request_id"])
     ok, why = rows_match(spark_rows(got), spark_rows(want.select(*got.columns)))
     assert ok, why
+
+
+def test_a_table_of_many_files_is_taken_in_few_batches(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_jobs, "FILES_PER_BATCH", 1)
+    spark.read.parquet(f"{sf0001}/case_reports.parquet").repartition(7).write.parquet(f"{tmp_path}/case_reports.parquet")
+    got = stream_jobs.stream_case_upsert(spark, str(tmp_path))
+    commits = f"{stream_jobs._state_dir(spark, 'case_upsert', str(tmp_path), 'case_reports')}/checkpoint/commits"
+    assert sorted(n for n in list_dir(spark, commits) if n.isdigit()) == ["0", "1"]
+    assert got.count() == stream_jobs.stream_case_upsert(spark, sf0001).count()
