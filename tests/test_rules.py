@@ -234,3 +234,11 @@ def test_malformed_slabs_are_kept_aside(spark, tmp_path):
     cells = climate_jobs.grid_scan_slabs(spark, str(tmp_path), quarantine=str(tmp_path / "aside"))
     assert [r.domain for r in cells.collect()] == ["a", "a"]
     assert [r.domain for r in spark.read.parquet(str(tmp_path / "aside")).collect()] == ["b"]
+
+
+def test_larger_grids_are_merged_in_more_partitions(spark, monkeypatch):
+    grid = spark.sql("""SELECT 'a' AS domain, TIMESTAMP_NTZ'2020-01-01' AS valid_time, id * 0.5D AS latitude, 1D AS longitude, 280F AS t2m,
+                        '0001' AS expver, TIMESTAMP_NTZ'2020-03-01' AS received_at FROM range(200)""")
+    monkeypatch.setattr("gridrisk.operators.climate.CLUSTERED_ROWS", 10)
+    merged = climate.merge_cells(grid, cluster_by_year=True)
+    assert merged.rdd.getNumPartitions() == 20 and merged.count() == 200
