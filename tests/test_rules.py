@@ -237,7 +237,8 @@ def test_malformed_slabs_are_kept_aside(spark, tmp_path):
 
 
 def test_larger_grids_are_merged_in_more_partitions(spark, monkeypatch):
-    grid = spark.sql("""SELECT 'a' AS domain, TIMESTAMP_NTZ'2020-01-01' AS valid_time, id * 0.5D AS latitude, 1D AS longitude, 280F AS t2m,
+    grid = spark.sql("""SELECT string(id % 2) AS domain, make_timestamp_ntz(2020, int(id % 3) + 1, 1, 0, 0, 0) AS valid_time,
+                        id * 0.5D AS latitude, id % 5 * 1D AS longitude, 280F AS t2m,
                         '0001' AS expver, TIMESTAMP_NTZ'2020-03-01' AS received_at FROM range(200)""")
     monkeypatch.setattr("gridrisk.operators.climate.CLUSTERED_ROWS", 10)
     merged = climate.merge_cells(grid, cluster_by_year=True)
