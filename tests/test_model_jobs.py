@@ -55,6 +55,15 @@ def test_importances_and_comparison(spark, sf0001, trained):
     assert all(0 <= x <= 1 for r in compared for x in (r.accuracy, r.precision, r.recall, r.f1))
 
 
+def test_compared_classifiers_share_split_and_preprocessing(spark, sf0001, trained, monkeypatch):
+    calls = []
+    for module, name in ((training, "labelled_split"), (training.preprocess, "fit_preprocessing"), (forest_model, "fit_preprocessing")):
+        original = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, _of=original, _name=name: calls.append(_name) or _of(*args))
+    assert len(training.model_comparison(spark, sf0001).collect()) == 4
+    assert calls == ["labelled_split", "fit_preprocessing"]
+
+
 def test_batch_scores_are_numbered_and_counted(spark, sf0001, trained):
     target = fresh_path(spark, "scored")
     rows = training.batch_score(spark, sf0001, target=target).collect()
